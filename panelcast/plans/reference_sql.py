@@ -1,0 +1,26 @@
+"""DuckDB SQL that states what several jobs return, for testing them.
+
+Each ``.sql`` file in ``sql/`` is named for what it computes; the mapping
+below binds the job names to those files. The SQL reads the input tables as
+views named after them.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+# job name -> SQL file (without suffix)
+JOB_SQL = {
+    "current_reports": "current_reports",
+    "build_weekly_panel": "weekly_panel",
+}
+
+
+def load_sql(name: str) -> str:
+    return (_SQL_DIR / f"{name}.sql").read_text()
+
+
+def reference_sql() -> dict[str, str]:
+    return {job: load_sql(name) for job, name in JOB_SQL.items()}
