@@ -48,7 +48,8 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, label: str, ke
                            seed: int = 17, features: list[str] | None = None) -> DataFrame:
     """Per feature: (MSE with the feature permuted - MSE) / MSE, over the given rows."""
     feats = features or FEATURES
-    base = rows.select(*key, *FEATURES, label).withColumn("feature_", F.lit(None).cast("string"))
+    cols = list(dict.fromkeys([*key, *FEATURES, label]))
+    base = rows.select(*cols).withColumn("feature_", F.lit(None).cast("string"))
     variants = [base]
     for f in feats:
         variants.append(permuted_feature(base, f, key, seed).withColumn("feature_", F.lit(f)))
@@ -72,24 +73,39 @@ def _mix(mask_bits: dict[str, F.Column]) -> list[F.Column]:
     return [F.when(mask_bits[f], F.col(f"x_{f}")).otherwise(F.col(f"b_{f}")).alias(f) for f in FEATURES]
 
 
+def _keys(key: list[str]) -> list[str]:
+    return [f"_key{i}" for i in range(len(key))]
+
+
 def _with_background(rows: DataFrame, key: list[str], background: DataFrame) -> DataFrame:
-    x = rows.select(*key, *[F.col(f).alias(f"x_{f}") for f in FEATURES])
+    """Each row (keys renamed to _key0.., features to x_*) paired with every background row."""
+    x = rows.select(*[F.col(k).alias(a) for k, a in zip(key, _keys(key))],
+                    *[F.col(f).alias(f"x_{f}") for f in FEATURES])
     b = background.select("_b", *[F.col(f).alias(f"b_{f}") for f in FEATURES])
     return x.crossJoin(F.broadcast(b))
 
 
+def _restore(df: DataFrame, key: list[str]) -> DataFrame:
+    for k, a in zip(key, _keys(key)):
+        df = df.withColumnRenamed(a, k)
+    return df
+
+
 def attributions(model: PipelineModel, rows: DataFrame, key: list[str],
                  background: DataFrame) -> DataFrame:
     """attribution_j = f(x) - mean over b of f(x with feature j taken from b)."""
     pairs = _with_background(rows, key, background)
     feats = F.array(*[F.lit(f) for f in FEATURES])
     swapped = pairs.withColumn("feature_", F.explode(feats))
-    mixed = swapped.select(*key, "feature_", *_mix({f: F.col("feature_") != f for f in FEATURES}))
-    scored = predict(model, mixed).groupBy(*key, "feature_").agg(F.avg("prediction").alias("_swap"))
-    own = predict(model, rows.select(*key, *FEATURES)).select(*key, "prediction")
-    return (scored.join(own, key)
-            .select(*key, "feature_", (F.col("prediction") - F.col("_swap")).alias("attribution"),
-                    "prediction"))
+    k = _keys(key)
+    mixed = swapped.select(*k, "feature_", *_mix({f: F.col("feature_") != f for f in FEATURES}))
+    scored = predict(model, mixed).groupBy(*k, "feature_").agg(F.avg("prediction").alias("_swap"))
+    own_rows = rows.select(*[F.col(c).alias(a) for c, a in zip(key, k)], *FEATURES)
+    own = predict(model, own_rows).select(*k, "prediction")
+    out = (scored.join(own, k)
+           .select(*k, "feature_", (F.col("prediction") - F.col("_swap")).alias("attribution"),
+                   "prediction"))
+    return _restore(out, key)
 
 
 def coalition_weights(spark: SparkSession, n: int) -> DataFrame:
@@ -119,10 +135,12 @@ def shapley_values(model: PipelineModel, rows: DataFrame, key: list[str],
     pairs = _with_background(rows, key, background)
     masks = pairs.withColumn("mask", F.explode(F.sequence(F.lit(0), F.lit((1 << n) - 1))))
     bits = {f: (F.shiftright(F.col("mask"), j) % 2) == 1 for j, f in enumerate(FEATURES)}
-    mixed = masks.select(*key, "mask", *_mix(bits))
-    values = predict(model, mixed).groupBy(*key, "mask").agg(F.avg("prediction").alias("v"))
+    k = _keys(key)
+    mixed = masks.select(*k, "mask", *_mix(bits))
+    values = predict(model, mixed).groupBy(*k, "mask").agg(F.avg("prediction").alias("v"))
     weights = F.broadcast(coalition_weights(spark, n))
     names = F.array(*[F.lit(f) for f in FEATURES])
-    return (values.join(weights, "mask").groupBy(*key, "j")
-            .agg(F.sum(F.col("v") * F.col("weight")).alias("shap_value"))
-            .select(*key, F.element_at(names, F.col("j") + 1).alias("feature_"), "shap_value"))
+    out = (values.join(weights, "mask").groupBy(*k, "j")
+           .agg(F.sum(F.col("v") * F.col("weight")).alias("shap_value"))
+           .select(*k, F.element_at(names, F.col("j") + 1).alias("feature_"), "shap_value"))
+    return _restore(out, key)
