@@ -15,6 +15,16 @@ _SQL_DIR = Path(__file__).with_name("sql")
 JOB_SQL = {
     "current_reports": "current_reports",
     "build_weekly_panel": "weekly_panel",
+    "reports_per_year": "reports_per_year",
+    "reports_per_ward": "reports_per_ward",
+    "reports_per_type": "reports_per_type",
+    "top_report_types": "top_report_types",
+    "ranked_wards": "ranked_wards",
+    "observed_date_spine": "observed_date_spine",
+    "report_table_summary": "report_table_summary",
+    "suspect_ward_years": "suspect_ward_years",
+    "week_coverage": "week_coverage",
+    "check_report_constraints": "check_report_constraints",
 }
 
 
