@@ -42,10 +42,16 @@ class ModelRegistry:
         self._loaded: dict[str, PipelineModel] = {}
 
     @classmethod
-    def for_data(cls, spark: SparkSession, data_dir: str) -> "ModelRegistry":
+    def for_data(cls, spark: SparkSession, data_dir: str, namespace: str | None = None) -> "ModelRegistry":
+        """The registry seeded from ``data_dir``'s model_catalog.
+
+        Jobs share one registry per input folder; a ``namespace`` gives a
+        separate registry (for example a scratch copy of the catalog).
+        """
         tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         seed = read_table(spark, data_dir, "model_catalog")
-        return cls(spark, store_path(spark, "models", tag), seed)
+        parts = ["models", tag] + ([namespace] if namespace else [])
+        return cls(spark, store_path(spark, *parts), seed)
 
     # ---- catalog versions -------------------------------------------------------------
     def _versions(self) -> list[int]:
