@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panelcast.functions.calendar import parse_report_time, yearweek
 from panelcast.plans.catalog import unpack_payloads
@@ -26,7 +24,7 @@ from panelcast.sources.reports import (
     parse_drop_lines,
     report_schema,
 )
-from panelcast.streaming.sinks import AppendTable, VersionedTable
+from panelcast.streaming.sinks import AppendTable, VersionedTable, VersionedTables
 
 
 def _tag(path: str) -> str:
@@ -55,82 +53,77 @@ def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
 
 # ---- weekly counts with revisions -----------------------------------------------------
 
-_VERSION_STATE = "ts long, txt string, has_group boolean, yw int, ward int, ptype string"
-_DELTA_SCHEMA = "Yearweek int, Ward smallint, Primary_Type string, delta long"
-
-
-def _newest_version(key, pdfs, state):
-    """Keep the newest version of one report; emit -1/+1 when its group changes."""
-    best = None
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            cand = (row.ts_key, row.updated_on or "", row)
-            if best is None or cand[:2] > best[:2]:
-                best = cand
-    old = state.get if state.exists else None
-    old_key = (old[0], old[1]) if old else None
-    out = []
-    if best is not None and (old_key is None or best[:2] > old_key):
-        row = best[2]
-        if old is not None and old[2]:
-            out.append((old[3], old[4], old[5], -1))
-        has_group = row.yw is not None and not pd.isna(row.yw)
-        if has_group:
-            out.append((int(row.yw), None if pd.isna(row.ward) else int(row.ward),
-                        row.primary_type, 1))
-        state.update((int(best[0]), best[1], bool(has_group),
-                      int(row.yw) if has_group else None,
-                      None if pd.isna(row.ward) else int(row.ward), row.primary_type))
-    if out:
-        yield pd.DataFrame(out, columns=["Yearweek", "Ward", "Primary_Type", "delta"])
-
-
-try:
-    import sys as _sys
-
-    from pyspark import cloudpickle as _cloudpickle
-    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
-except (ImportError, AttributeError, ValueError, KeyError):
-    pass
+_STATE_SCHEMA = "id bigint, ts_key bigint, txt string, yw int, ward smallint, ptype string"
+_COUNT_SCHEMA = "Yearweek int, Ward smallint, Primary_Type string, N_events bigint"
+_GROUP = ["Yearweek", "Ward", "Primary_Type"]
+
+
+def _newer(a_ts, a_txt, b_ts, b_txt):
+    """Version a is newer than version b (parsed time, then text; NULL b is oldest)."""
+    return b_ts.isNull() | (a_ts > b_ts) | ((a_ts == b_ts) & (F.coalesce(a_txt, F.lit("")) > F.coalesce(b_txt, F.lit(""))))
+
+
+def weekly_count_step(state: DataFrame, counts: DataFrame, batch: DataFrame):
+    """Apply one batch of report versions; return the new (state, counts).
+
+    ``state`` holds each report's newest version key and group; ``batch``
+    holds (id, ts_key, txt, yw, ward, ptype) rows. Only reports whose newest
+    version changes contribute a -1 for the group they leave and a +1 for the
+    group they join; every step is a join or aggregate keyed by report id or
+    by group, with no per-report Python.
+    """
+    from panelcast.operators.versions import latest_version
+
+    newest = latest_version(batch, "id", [F.col("ts_key").desc(), F.col("txt").desc_nulls_last()])
+    old = state.select(*[F.col(c).alias(f"o_{c}") for c in state.columns])
+    joined = newest.join(old, newest["id"] == old["o_id"], "left")
+    changed = joined.where(_newer(F.col("ts_key"), F.col("txt"), F.col("o_ts_key"), F.col("o_txt"))).cache()
+    plus = changed.where(F.col("yw").isNotNull()).select(
+        F.col("yw").alias("Yearweek"), F.col("ward").alias("Ward"), F.col("ptype").alias("Primary_Type"),
+        F.lit(1).cast("long").alias("d"))
+    minus = changed.where(F.col("o_id").isNotNull() & F.col("o_yw").isNotNull()).select(
+        F.col("o_yw").alias("Yearweek"), F.col("o_ward").alias("Ward"),
+        F.col("o_ptype").alias("Primary_Type"), F.lit(-1).cast("long").alias("d"))
+    delta = plus.unionByName(minus).groupBy(*_GROUP).agg(F.sum("d").alias("d"))
+    cond = [counts[k].eqNullSafe(delta[k]) for k in _GROUP]
+    new_counts = (counts.join(delta, cond, "full_outer")
+                  .select(*[F.coalesce(counts[k], delta[k]).alias(k) for k in _GROUP],
+                          (F.coalesce(counts["N_events"], F.lit(0)) + F.coalesce(delta["d"], F.lit(0)))
+                          .cast("long").alias("N_events"))
+                  .where(F.col("N_events") > 0))
+    kept = state.join(changed.select("id"), "id", "left_anti")
+    new_state = kept.unionByName(changed.select(*state.columns))
+    return new_state, new_counts
 
 
 def stream_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts per ward and type over current reports, maintained from a stream.
 
-    A stateful operator keyed by report id keeps each report's newest
-    version in the state store and emits a -1 for the group it leaves and a
-    +1 for the group it joins; each micro-batch sums those deltas per group
-    and upserts the changed groups into the counts table. Unparseable update
-    times rank lowest, so a revision only replaces older text.
+    Each micro-batch joins its newest version per report id with the stored
+    id-to-group state, turns every report whose newest version changed into
+    a -1 for the group it leaves and a +1 for the group it joins, and commits
+    the new state and the upserted counts together. Unparseable update times
+    rank lowest, and reports with an unparseable date belong to no group.
     """
     path = f"{data_dir.rstrip('/')}/incident_reports.parquet"
     root = store_path(spark, "streams", f"weekly_counts-{_tag(path)}")
     src = _stream(spark, path, report_schema())
     ts = parse_report_time("updated_on")
     versions = src.select(
-        "id", "updated_on",
-        F.coalesce(F.unix_micros(ts.cast("timestamp")), F.lit(-(2 ** 62))).alias("ts_key"),
-        yearweek(F.to_date(parse_report_time("date"))).alias("yw"), "ward", "primary_type")
-    deltas = versions.groupBy("id").applyInPandasWithState(
-        _newest_version, _DELTA_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
-    table = VersionedTable(spark, f"{root}/table")
-    schema = "Yearweek int, Ward smallint, Primary_Type string, N_events bigint"
+        "id", F.coalesce(F.date_format(ts, "yyyyMMddHHmmss").cast("long"), F.lit(-1)).alias("ts_key"),
+        F.col("updated_on").alias("txt"), yearweek(F.to_date(parse_report_time("date"))).alias("yw"),
+        "ward", F.col("primary_type").alias("ptype"))
+    tables = VersionedTables(spark, f"{root}/tables")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed():
+        if batch_id in tables.committed():
             return
-        change = batch.groupBy("Yearweek", "Ward", "Primary_Type").agg(F.sum("delta").alias("d"))
-        keys = ["Yearweek", "Ward", "Primary_Type"]
-        cur = table.current(schema)
-        merged = (cur.join(change, [cur[k].eqNullSafe(change[k]) for k in keys], "full_outer")
-                  .select(*[F.coalesce(cur[k], change[k]).alias(k) for k in keys],
-                          (F.coalesce(cur["N_events"], F.lit(0)) + F.coalesce(change["d"], F.lit(0)))
-                          .cast("long").alias("N_events"))
-                  .where(F.col("N_events") > 0))
-        table.commit(batch_id, merged)
+        state, counts = weekly_count_step(tables.current("state", _STATE_SCHEMA),
+                                          tables.current("counts", _COUNT_SCHEMA), batch)
+        tables.commit(batch_id, {"state": state, "counts": counts})
 
-    _run(deltas, apply, f"{root}/checkpoint")
-    return table.current(schema)
+    _run(versions, apply, f"{root}/checkpoint")
+    return tables.current("counts", _COUNT_SCHEMA)
 
 
 # ---- newest version per report from the drops ---------------------------------------

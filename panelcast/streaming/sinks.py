@@ -39,6 +39,31 @@ class VersionedTable:
                              json.dumps({"batch_id": batch_id}))
 
 
+class VersionedTables:
+    """Several tables replaced together: one commit marker makes all of a batch's parts visible."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def committed(self) -> list[int]:
+        names = storage.list_names(self.spark, f"{self.root}/_commits")
+        return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
+
+    def current(self, name: str, schema: str) -> DataFrame:
+        done = self.committed()
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{self.root}/{name}/v{done[-1]:09d}")
+
+    def commit(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
+        if batch_id in self.committed():
+            return
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{self.root}/{name}/v{batch_id:09d}")
+        storage.write_marker(self.spark, f"{self.root}/_commits/{batch_id:09d}.json",
+                             json.dumps({"batch_id": batch_id, "parts": sorted(parts)}))
+
+
 class AppendTable:
     """A table that each batch appends to, once per batch id."""
 

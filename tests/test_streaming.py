@@ -34,3 +34,22 @@ def test_stream_request_counts_match_batch(spark, small_dir):
         F.count(F.lit(1)).alias("n_requests"))
     diff = got.select("model_handle", "window_start", "n_requests").exceptAll(want)
     assert diff.count() == 0 and got.count() == want.count()
+
+
+def test_weekly_counts_over_many_batches_and_a_restart(spark, small_dir, tmp_path):
+    src = spark.read.parquet(f"{small_dir}/incident_reports.parquet")
+    folder = tmp_path / "tables"
+    target = str(folder / "incident_reports.parquet")
+    # Versions of one report land in different files, so revisions cross batches.
+    first, second = src.where(F.pmod(F.col("id"), F.lit(3)) != 0), src.where(F.pmod(F.col("id"), F.lit(3)) == 0)
+    first.repartition(3, F.xxhash64("updated_on")).write.parquet(target)
+    got1 = S.stream_weekly_counts(spark, str(folder))
+    second.union(first.limit(50)).coalesce(1).write.mode("append").parquet(target)
+    got2 = S.stream_weekly_counts(spark, str(folder))
+    cur = current_reports_of(spark, small_dir)
+    d = F.to_date(parse_report_time("date"))
+    want = (cur.where(d.isNotNull()).groupBy(yearweek(d).alias("Yearweek"), F.col("ward").alias("Ward"),
+                                           F.col("primary_type").alias("Primary_Type"))
+            .agg(F.count(F.lit(1)).alias("N_events")))
+    assert got2.exceptAll(want).count() == 0 and want.exceptAll(got2).count() == 0
+    assert got1.agg(F.sum("N_events")).first()[0] < got2.agg(F.sum("N_events")).first()[0]
