@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.random import seeded_uniform
 from panelcast.models.regression import FEATURES, predict
+from panelcast.operators.partitioning import spread
 
 
 def background_sample(train: DataFrame, key: list[str], n: int = 20, seed: int = 17) -> DataFrame:
@@ -79,8 +80,8 @@ def _keys(key: list[str]) -> list[str]:
 
 def _with_background(rows: DataFrame, key: list[str], background: DataFrame) -> DataFrame:
     """Each row (keys renamed to _key0.., features to x_*) paired with every background row."""
-    x = rows.select(*[F.col(k).alias(a) for k, a in zip(key, _keys(key))],
-                    *[F.col(f).alias(f"x_{f}") for f in FEATURES])
+    x = spread(rows, *key).select(*[F.col(k).alias(a) for k, a in zip(key, _keys(key))],
+                                  *[F.col(f).alias(f"x_{f}") for f in FEATURES])
     b = background.select("_b", *[F.col(f).alias(f"b_{f}") for f in FEATURES])
     return x.crossJoin(F.broadcast(b))
 

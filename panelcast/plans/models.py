@@ -22,6 +22,7 @@ from panelcast.models import explain as X
 from panelcast.models import regression as R
 from panelcast.models.registry import ModelRegistry
 from panelcast.operators.metrics import regression_scores
+from panelcast.operators.partitioning import spread
 from panelcast.plans.catalog import unpacked_requests
 from panelcast.plans.common import DEFAULT, save_table
 from panelcast.plans.panel import training_rows, weekly_panel
@@ -29,7 +30,7 @@ from panelcast.session import store_path
 from panelcast.sources import storage
 
 KEY = ["Ward", "Primary_Type", "Date"]
-MODEL_VERSION = "m1"
+MODEL_VERSION = "m2"
 SEARCH_FAMILIES = ["decision_tree", "gradient_boosted_trees", "random_forest"]
 PANEL_COLUMNS = ["ID", "Date", "Year", "Week", "Ward", "Primary_Type", "N_change", "N_current", "N_next"]
 
@@ -47,7 +48,8 @@ def splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return splits(spark, data_dir).where(F.col("split") == name).drop("split")
+    rows = splits(spark, data_dir).where(F.col("split") == name).drop("split")
+    return spread(rows, *KEY)
 
 
 def family_model(spark: SparkSession, data_dir: str, family: str, reg: ModelRegistry | None = None):
