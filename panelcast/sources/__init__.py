@@ -6,6 +6,7 @@ from panelcast.sources.reports import (
     NOT_NULL_COLUMNS,
     REPORT_COLUMNS,
     parse_drop_lines,
+    read_report_csv,
     read_reports,
     read_table,
     report_schema,
@@ -17,6 +18,7 @@ __all__ = [
     "NOT_NULL_COLUMNS",
     "REPORT_COLUMNS",
     "parse_drop_lines",
+    "read_report_csv",
     "read_reports",
     "read_table",
     "report_schema",

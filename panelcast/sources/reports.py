@@ -112,3 +112,25 @@ def parse_drop_lines(lines: DataFrame, line_col: str = "line",
     return parsed.select(
         *keep, *typed, n_fields.alias("n_fields"),
         F.filter(F.array(*reasons), lambda x: x.isNotNull()).alias("bad_reasons"))
+
+
+def read_report_csv(spark: SparkSession, path: str, strict: bool = False,
+                    names: list[str] | None = None) -> DataFrame:
+    """Read report CSV files (one header line each) under the declared schema.
+
+    Columns are taken by position, so header spellings do not matter. Fields
+    are read as text and converted with ``try_cast``: a field that does not
+    fit its type becomes NULL while the rest of the row is kept. With
+    ``strict`` a row with the wrong number of fields fails the read instead.
+    """
+    names = names or EXPORT_NAMES
+    text_schema = ", ".join(f"`c{i}` string" for i in range(len(REPORT_COLUMNS)))
+    raw = (spark.read.schema(text_schema)
+           .options(header=True, sep=",", quote='"', escape='"',
+                    mode="FAILFAST" if strict else "PERMISSIVE")
+           .csv(path))
+    cols = []
+    for i, ((_, _, typ), name) in enumerate(zip(REPORT_COLUMNS, names)):
+        c = F.col(f"c{i}")
+        cols.append((c if typ == "string" else c.try_cast(typ)).alias(name))
+    return raw.select(*cols)

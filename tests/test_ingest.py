@@ -45,3 +45,36 @@ def test_schema_inference_profiles_every_column(spark, small_dir):
     assert out["Latitude"].inferred_type in {"decimal", "string"}
     lines = spark.read.parquet(f"{small_dir}/report_updates.parquet").where(F.col("line_no") > 1).count()
     assert all(r.n_empty <= lines for r in out.values())
+
+
+def test_csv_files_round_trip_under_declared_schema(spark, small_dir, tmp_path):
+    from panelcast.sources.reports import EXPORT_NAMES, read_report_csv, read_reports
+
+    src = read_reports(spark, small_dir).limit(300)
+    out = str(tmp_path / "drops")
+    src.write.option("header", True).option("escape", '"').csv(out)
+    back = read_report_csv(spark, out)
+    assert back.columns == EXPORT_NAMES
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_csv_bad_fields_become_null_and_strict_mode_fails(spark, tmp_path):
+    import pytest
+
+    from panelcast.sources.reports import read_report_csv
+
+    # Made-up drop file for the test: one good row, one with text in an integer column,
+    # and one short row.
+    header = ("ID,Case Number,Date,Block,IUCR,Primary Type,Description,Location Description,Arrest,"
+              "Domestic,Beat,District,Ward,Community Area,FBI Code,X Coordinate,Y Coordinate,Year,"
+              "Updated On,Latitude,Longitude,Location")
+    good = ('1,AB1,01/02/2016 01:00:00 AM,"001XX N ""A"" ST",0110,THEFT,D,"HOUSE, YARD",false,false,'
+            '111,1,7,5,06,1,2,2016,01/03/2016 01:00:00 AM,41.8,-87.6,"(41.8, -87.6)"')
+    path = tmp_path / "drop.csv"
+    path.write_text("\n".join([header, good, good.replace(",111,", ",N/A,"), "2,AB2"]) + "\n")
+    rows = read_report_csv(spark, str(path)).collect()
+    assert rows[0].block == '001XX N "A" ST' and rows[0].beat == 111
+    assert rows[1].beat is None and rows[1].ward == 7
+    assert rows[2].id == 2 and rows[2].block is None
+    with pytest.raises(Exception):
+        read_report_csv(spark, str(path), strict=True).collect()
