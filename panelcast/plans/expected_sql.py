@@ -32,5 +32,5 @@ def load_sql(name: str) -> str:
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {job: load_sql(name) for job, name in JOB_SQL.items()}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.plans import panel as P
 from panelcast.plans.common import cleaned_reports, panel_inputs
-from panelcast.plans.reference_sql import load_sql
+from panelcast.plans.expected_sql import load_sql
 
 
 def _duck(data_dir, sql):
@@ -15,7 +15,7 @@ def _duck(data_dir, sql):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_weekly_panel_matches_reference_sql(spark, data_root, scale):
+def test_weekly_panel_matches_expected_sql(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     got = P.weekly_panel(spark, data_dir).drop("ID").toPandas()
     want = _duck(data_dir, load_sql("weekly_panel"))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from panelcast.operators.constraints import check_constraints
 from panelcast.operators.keys import dense_key
 from panelcast.plans import reports as R
-from panelcast.plans.reference_sql import load_sql
+from panelcast.plans.expected_sql import load_sql
 
 
-def test_current_reports_match_reference_sql(spark, data_root):
+def test_current_reports_match_expected_sql(spark, data_root):
     for scale in ("sf0.001", "odd"):
         d = f"{data_root}/{scale}"
         got = R.current_reports(spark, d).toPandas()
