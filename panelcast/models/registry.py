@@ -13,7 +13,6 @@ yields the same model for them.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import json
 import time
 
@@ -48,7 +47,8 @@ class ModelRegistry:
         Jobs share one registry per input folder; a ``namespace`` gives a
         separate registry (for example a scratch copy of the catalog).
         """
-        tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        base = data_dir.rstrip("/")
+        tag = storage.fingerprint(spark, f"{base}/incident_reports.parquet", f"{base}/model_catalog.parquet")
         seed = read_table(spark, data_dir, "model_catalog")
         parts = ["models", tag] + ([namespace] if namespace else [])
         return cls(spark, store_path(spark, *parts), seed)

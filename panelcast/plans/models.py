@@ -10,7 +10,6 @@ reuse it instead of training again.
 
 from __future__ import annotations
 
-import hashlib
 import json
 
 from pyspark.ml.feature import StringIndexer
@@ -35,13 +34,10 @@ SEARCH_FAMILIES = ["decision_tree", "gradient_boosted_trees", "random_forest"]
 PANEL_COLUMNS = ["ID", "Date", "Year", "Week", "Ward", "Primary_Type", "N_change", "N_current", "N_next"]
 
 
-def _tag(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel rows with noisy target and split, stored once per input folder and reused."""
-    path = store_path(spark, "cache", _tag(data_dir), "training_rows")
+    """Panel rows with noisy target and split, stored once per input version and reused."""
+    tag = storage.fingerprint(spark, f"{data_dir.rstrip('/')}/incident_reports.parquet")
+    path = store_path(spark, "cache", tag, "training_rows")
     if not storage.exists(spark, f"{path}/_SUCCESS"):
         training_rows(weekly_panel(spark, data_dir)).write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.parquet(path)

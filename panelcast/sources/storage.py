@@ -53,3 +53,20 @@ def delete(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Short hash of the paths and the sizes and modification times of the files under them."""
+    import hashlib
+
+    parts = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        parts.append(path.rstrip("/"))
+        if not fs.exists(p):
+            continue
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:12]
