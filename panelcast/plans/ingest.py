@@ -13,7 +13,6 @@ commit lists.
 
 from __future__ import annotations
 
-import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,7 +160,8 @@ class ReportStore:
 
 
 def report_store(spark: SparkSession, data_dir: str, name: str = "reports") -> ReportStore:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """The store for one export: keyed by the export's files, so new drops resume it."""
+    tag = storage.fingerprint(spark, f"{data_dir.rstrip('/')}/incident_reports.parquet")
     return ReportStore(spark, store_path(spark, "ingest", f"{name}-{tag}"))
 
 

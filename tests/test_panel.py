@@ -85,3 +85,28 @@ def test_forecast_pivot_drops_days_missing_a_type(spark):
         F.lit("0").alias("Weekday"), "Primary_Type", "N")
     out = P.forecast_series_of(daily).collect()
     assert len(out) == 1 and out[0].THEFT == 3 and out[0].split == "train"
+
+
+def test_sample_is_partition_free_and_exactly_twenty(spark, small_dir):
+    a = P.sample_reports(spark, small_dir)
+    ids = [r.ID for r in a.collect()]
+    assert len(ids) == len(set(ids)) == 20
+    cleaned = cleaned_reports(spark, small_dir)
+    assert a.select("ID").exceptAll(cleaned.select("ID")).count() == 0
+
+
+def test_approximate_quantiles_within_rank_error(spark, small_dir):
+    from panelcast.operators.metrics import fractional_error
+    from panelcast.plans.evaluation import approx_fractional_error_quantiles
+
+    got = {r.quantile: r.value for r in approx_fractional_error_quantiles(spark, small_dir).collect()}
+    e = sorted(r.e for r in P.weekly_panel(spark, small_dir).select(
+        fractional_error("N_next", "N_current").alias("e")).collect())
+    n = len(e)
+    for q, v in got.items():
+        lo = next(i for i, x in enumerate(e) if x == v)
+        hi = n - 1 - next(i for i, x in enumerate(reversed(e)) if x == v)
+        target = q * n
+        assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+    values = [got[q] for q in sorted(got)]
+    assert values == sorted(values)
