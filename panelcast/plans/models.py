@@ -11,6 +11,7 @@ reuse it instead of training again.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from panelcast.session import store_path
 from panelcast.sources import storage
 
 KEY = ["Ward", "Primary_Type", "Date"]
-MODEL_VERSION = "m2"
+MODEL_VERSION = "m3"
 SEARCH_FAMILIES = ["decision_tree", "gradient_boosted_trees", "random_forest"]
 PANEL_COLUMNS = ["ID", "Date", "Year", "Week", "Ward", "Primary_Type", "N_change", "N_current", "N_next"]
 
@@ -99,25 +100,48 @@ def train_regression_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validated_scores(train: DataFrame, families: list[str], folds: int = 3,
-                           seed: int = 17) -> list[tuple[str, float]]:
-    """Negative MSE of each family on held-out folds fixed by a hash of the row key."""
+                           seed: int = 17, parallel: int = 4) -> list[tuple[str, float]]:
+    """Negative MSE of each family on held-out folds fixed by a hash of the row key.
+
+    The family-by-fold fits are independent Spark jobs; they are submitted
+    from a few threads so that one fit's small stages overlap another's.
+    Every fit is seeded, so the scores do not depend on the concurrency.
+    """
     fold = F.floor(seeded_uniform(seed, "fold", *KEY) * folds).cast("int")
     data = train.withColumn("_fold", fold).cache()
+    data.count()
+
+    def held_out_sse(task):
+        fam, k = task
+        model = R.fit(data.where(F.col("_fold") != k), fam)
+        held = R.predict(model, data.where(F.col("_fold") == k))
+        s = held.agg(F.sum(F.pow(F.col("N_next_noisy") - F.col("prediction"), 2)).alias("sse"),
+                     F.count(F.lit(1)).alias("n")).first()
+        return fam, float(s["sse"] or 0.0), int(s["n"])
+
+    tasks = [(fam, k) for fam in families for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(held_out_sse, tasks))
+    data.unpersist()
     out = []
     for fam in families:
-        total, n = 0.0, 0
-        for k in range(folds):
-            model = R.fit(data.where(F.col("_fold") != k), fam)
-            held = R.predict(model, data.where(F.col("_fold") == k))
-            s = held.agg(F.sum(F.pow(F.col("N_next_noisy") - F.col("prediction"), 2)).alias("sse"),
-                         F.count(F.lit(1)).alias("n")).first()
-            total += float(s["sse"] or 0.0)
-            n += int(s["n"])
-        out.append((fam, -total / n if n else float("nan")))
-    data.unpersist()
+        sse = sum(r[1] for r in results if r[0] == fam)
+        n = sum(r[2] for r in results if r[0] == fam)
+        out.append((fam, -sse / n if n else float("nan")))
     return out
 
 
+def ensure_family_models(spark: SparkSession, data_dir: str, families: list[str],
+                         reg: ModelRegistry | None = None, parallel: int = 4) -> ModelRegistry:
+    """Train and store every missing family model, several at a time."""
+    reg = reg or ModelRegistry.for_data(spark, data_dir)
+    missing = [f for f in families if not reg.has_artifact(f"{f}-{MODEL_VERSION}")]
+    if missing:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            list(pool.map(lambda fam: family_model(spark, data_dir, fam, reg), missing))
+    return reg
+
+
 def _search_result(spark: SparkSession, data_dir: str) -> tuple[ModelRegistry, DataFrame]:
     """Run the model search once per input folder; later calls read its trial report."""
     reg = ModelRegistry.for_data(spark, data_dir)
@@ -254,6 +278,7 @@ def score_requests(spark: SparkSession, data_dir: str, requests: DataFrame) -> D
         "status", F.when(~F.col("complete"), F.lit("incomplete"))
         .when(F.col("algorithm").isNull(), F.lit("unknown_model")).otherwise(F.lit("ok")))
     families = sorted({R.family_of(r[0]) for r in ready.select("algorithm").distinct().collect()})
+    ensure_family_models(spark, data_dir, families, reg)
     fam_of = F.create_map(*[x for a, f in R.ALGORITHM_FAMILY.items() for x in (F.lit(a), F.lit(f))])
     labelled = labelled.withColumn("_family", F.coalesce(fam_of[F.col("algorithm")], F.col("algorithm")))
     parts = [labelled.where(F.col("status") != "ok").withColumn("prediction", F.lit(None).cast("double"))]
