@@ -170,3 +170,38 @@ def approx_top_blocks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     cur = current_reports_of(spark, data_dir).select("id", "block")
     counts = cur.groupBy("block").agg(F.count(F.lit(1)).cast("double").alias("report_count_estimate"))
     return counts.orderBy(F.col("report_count_estimate").desc(), F.col("block").asc()).limit(k)
+
+
+def report_update_lag(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Freshness audit: days from event time to last update, per event year.
+
+    Late revisions change weekly counts long after a week closes, so a team
+    needs to know how long records keep moving. Per calendar year of the
+    parsed event time: current reports with both times parseable, the mean
+    lag in days, approximate median and 90th percentile (fixed-size sketches
+    merged map-side), and the share updated more than 365 days later.
+    """
+    cur = current_reports_of(spark, data_dir).select(
+        parse_report_time("date").alias("t0"), parse_report_time("updated_on").alias("t1"))
+    # Wall-clock difference of zone-less times: no daylight-saving shift.
+    lag = F.expr("timestampdiff(SECOND, t0, t1)") / F.lit(86400.0)
+    rows = cur.where(F.col("t0").isNotNull() & F.col("t1").isNotNull()).select(
+        F.year("t0").alias("Year"), lag.alias("lag_days"))
+    return rows.groupBy("Year").agg(
+        F.count(F.lit(1)).alias("n_reports"), F.avg("lag_days").alias("mean_lag_days"),
+        F.percentile_approx("lag_days", 0.5, accuracy).alias("median_lag_days"),
+        F.percentile_approx("lag_days", 0.9, accuracy).alias("p90_lag_days"),
+        (F.count_if(F.col("lag_days") > 365) / F.count(F.lit(1))).alias("share_over_a_year"))
+
+
+def arrest_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of current reports with an arrest, and domestic share, per offence type and year.
+
+    Types and years are as recorded (stored year column); flags count as set
+    only when the text is exactly 'true'.
+    """
+    cur = current_reports_of(spark, data_dir)
+    return cur.groupBy(F.col("primary_type").alias("Primary_Type"), F.col("year").alias("Year")).agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        (F.count_if(F.col("arrest") == "true") / F.count(F.lit(1))).alias("arrest_share"),
+        (F.count_if(F.col("domestic") == "true") / F.count(F.lit(1))).alias("domestic_share"))

@@ -82,3 +82,24 @@ def test_approximate_distinct_cases_within_five_percent(spark, small_dir):
     joined = est.join(exact, ["Ward", "Year"]).collect()
     assert len(joined) == exact.count()
     assert all(abs(r.distinct_cases_estimate - r.n) <= 0.05 * r.n for r in joined)
+
+
+def test_update_lag_and_arrest_share_against_pandas(spark, small_dir):
+    import pandas as pd
+
+    cur = R.current_reports(spark, small_dir).toPandas()
+    fmt = "%m/%d/%Y %I:%M:%S %p"
+    t0 = pd.to_datetime(cur["date"], format=fmt, errors="coerce")
+    t1 = pd.to_datetime(cur["updated_on"], format=fmt, errors="coerce")
+    ok = t0.notna() & t1.notna()
+    lag = ((t1 - t0).dt.total_seconds() / 86400.0)[ok]
+    years = t0[ok].dt.year
+    want = pd.DataFrame({"Year": years, "lag": lag}).groupby("Year")["lag"].agg(["count", "mean"])
+    got = R.report_update_lag(spark, small_dir).toPandas().set_index("Year").sort_index()
+    assert (got["n_reports"].values == want["count"].values).all()
+    assert ((got["mean_lag_days"] - want["mean"]).abs() < 1e-6).all()
+    share = R.arrest_share_by_type(spark, small_dir).toPandas()
+    brute = cur.assign(a=(cur["arrest"] == "true")).groupby(["primary_type", "year"])["a"].mean()
+    merged = share.set_index(["Primary_Type", "Year"])["arrest_share"]
+    assert len(merged) == len(brute)
+    assert ((merged.sort_index().values - brute.sort_index().values) ** 2).max() < 1e-12
