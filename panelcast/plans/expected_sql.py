@@ -25,6 +25,13 @@ JOB_SQL = {
     "suspect_ward_years": "suspect_ward_years",
     "week_coverage": "week_coverage",
     "check_report_constraints": "check_report_constraints",
+    "filter_reports_to_grid": "cleaned_reports",
+    "weekly_counts": "weekly_counts",
+    "invalid_coordinate_count": "invalid_coordinate_count",
+    "daily_type_counts": "daily_type_counts",
+    "arrest_share_by_type": "arrest_share_by_type",
+    "baseline_regression_metrics": "persistence_baseline_scores",
+    "median_fractional_error": "median_fractional_error",
 }
 
 
