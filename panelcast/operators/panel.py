@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import label, week_label, yearweek
+from panelcast.operators.partitioning import spread
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,9 @@ def dense_grid(spine: DataFrame, regions: DataFrame, categories: DataFrame) -> D
     are bounded by the smallint domain and by k.
     """
     d, w, c = _grid_dims(spine, regions, categories)
+    # The date side comes out of a single-partition ranking; spread it so the
+    # product is generated by every core rather than one task.
+    d = spread(d, "Date")
     return (d.crossJoin(F.broadcast(w)).crossJoin(F.broadcast(c))
             .select("Date", "Ward", "Primary_Type", _grid_id(F.col("_d_rank")).alias("id")))
 
@@ -112,6 +116,7 @@ def weekly_grid(spine: DataFrame, regions: DataFrame, categories: DataFrame) ->
     d, w, c = _grid_dims(spine, regions, categories)
     weeks = (d.groupBy(yearweek("Date").alias("Yearweek"))
              .agg(F.min("Date").alias("Date"), F.min("_d_rank").alias("_d_rank")))
+    weeks = spread(weeks, "Yearweek")
     return (weeks.crossJoin(F.broadcast(w)).crossJoin(F.broadcast(c))
             .select(_grid_id(F.col("_d_rank")).alias("ID"), "Date",
                     F.year("Date").alias("Year"), (F.col("Yearweek") % 100).alias("Week"),
