@@ -108,8 +108,3 @@ def predict(model: PipelineModel, df: DataFrame, name: str = "prediction") -> Da
     out = model.transform(df)
     return out.select(*keep, F.col(pred_col).cast("double").alias(name)).drop(
         *[c for c in internal if c not in keep and c != name])
-
-
-def linear_coefficients(model: PipelineModel) -> dict:
-    lr = model.stages[-1]
-    return {"intercept": float(lr.intercept), "coefficients": list(map(float, lr.coefficients))}

@@ -17,7 +17,6 @@ from panelcast.operators.splits import jitter, split_by_cutoff_and_share
 from panelcast.plans.common import (
     DEFAULT,
     cleaned_reports,
-    current_reports_of,
     panel_inputs,
     save_table,
     weekly_panel_from,
@@ -260,7 +259,3 @@ def panel_rows_as_json(spark: SparkSession, data_dir: str,
         "ID", F.date_format("Date", "yyyy-MM-dd").alias("Date"), "Year", "Week", "Ward",
         "Primary_Type", "N_change", "N_current", "N_next"), {"ignoreNullFields": "false"})
     return panel.select("Ward", "Primary_Type", "Date", record.alias("record"))
-
-
-def current_reports_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_reports_of(spark, data_dir)
