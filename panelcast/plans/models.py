@@ -11,6 +11,7 @@ reuse it instead of training again.
 from __future__ import annotations
 
 import json
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import StringIndexer
@@ -35,12 +36,21 @@ SEARCH_FAMILIES = ["decision_tree", "gradient_boosted_trees", "random_forest"]
 PANEL_COLUMNS = ["ID", "Date", "Year", "Week", "Ward", "Primary_Type", "N_change", "N_current", "N_next"]
 
 
+_CACHE_LOCK = threading.Lock()
+
+
 def splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel rows with noisy target and split, stored once per input version and reused."""
+    """Panel rows with noisy target and split, stored once per input version and reused.
+
+    Jobs that train several models at once call this from several threads;
+    the lock makes exactly one of them write the stored table.
+    """
     tag = storage.fingerprint(spark, f"{data_dir.rstrip('/')}/incident_reports.parquet")
     path = store_path(spark, "cache", tag, "training_rows")
-    if not storage.exists(spark, f"{path}/_SUCCESS"):
-        training_rows(weekly_panel(spark, data_dir)).write.mode("overwrite").partitionBy("split").parquet(path)
+    with _CACHE_LOCK:
+        if not storage.exists(spark, f"{path}/_SUCCESS"):
+            training_rows(weekly_panel(spark, data_dir)).write.mode("overwrite").partitionBy(
+                "split").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -137,6 +147,7 @@ def ensure_family_models(spark: SparkSession, data_dir: str, families: list[str]
     reg = reg or ModelRegistry.for_data(spark, data_dir)
     missing = [f for f in families if not reg.has_artifact(f"{f}-{MODEL_VERSION}")]
     if missing:
+        splits(spark, data_dir)
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             list(pool.map(lambda fam: family_model(spark, data_dir, fam, reg), missing))
     return reg
@@ -266,7 +277,8 @@ def shapley_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each request with the stored model its handle names; flag unscorable requests."""
-    return score_requests(spark, data_dir, unpacked_requests(spark, data_dir))
+    scored = score_requests(spark, data_dir, unpacked_requests(spark, data_dir))
+    return scored.select("request_id", "model_handle", "status", "prediction")
 
 
 def score_requests(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:

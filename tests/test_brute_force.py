@@ -163,3 +163,55 @@ def test_catalog_jobs_against_pandas(spark, small_dir):
     assert got_rows == rows
     listing = catalog.model_catalog_listing(spark, small_dir).toPandas()
     assert set(listing.model_id) == set(cat[(cat.status == "ready") & (cat.model_id != 1)].model_id)
+
+
+def test_streamed_scoring_equals_batch_scoring(spark, small_dir):
+    from panelcast.streaming import jobs as S
+
+    batch = models.predict_rows(spark, small_dir)
+    streamed = S.stream_score_requests(spark, small_dir).drop("received_at")
+    assert batch.columns == ["request_id", "model_handle", "status", "prediction"]
+    assert batch.count() == streamed.count() == batch.select("request_id").distinct().count()
+    assert batch.exceptAll(streamed).count() == 0
+    statuses = {r.status for r in batch.select("status").distinct().collect()}
+    assert statuses <= {"ok", "incomplete", "unknown_model"} and "ok" in statuses
+    assert batch.where("status = 'ok' AND prediction IS NULL").count() == 0
+
+
+def test_forecast_scores_against_pandas(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    series = panel.forecast_series(spark, data_dir).toPandas()
+    test = series[series.split == "test"].set_index("Date")
+    out = pd.read_parquet(f"{data_dir}/forecast_outputs.parquet").drop_duplicates(["run_id", "date"])
+    terms = []
+    for r in out.itertuples(index=False):
+        if r.date not in test.index:
+            continue
+        try:
+            preds = json.loads(r.ml_results)["predictions"] if r.ml_results else None
+        except (ValueError, KeyError, TypeError):
+            preds = None
+        if not isinstance(preds, dict):
+            continue
+        for s in ("THEFT", "NARCOTICS", "WEAPONS_VIOLATION"):
+            v = preds.get(s)
+            if isinstance(v, str):
+                try:
+                    v = float(v)
+                except ValueError:
+                    v = None
+            if isinstance(v, bool) or not isinstance(v, (int, float)):
+                continue
+            y = float(test.loc[r.date, s])
+            den = abs(y) + abs(v)
+            terms.append((r.run_id, s, 0.0 if den == 0 else 2 * abs(y - v) / den))
+    want = pd.DataFrame(terms, columns=["run_id", "series", "t"])
+    assert len(want) > 0
+    per = want.groupby(["run_id", "series"]).t.agg(["count", "mean"])
+    got = evaluation.forecast_smape(spark, data_dir).toPandas().set_index(["run_id", "series"])
+    for (run, s), row in per.iterrows():
+        assert got.loc[(run, s), "n_terms"] == row["count"]
+        assert abs(got.loc[(run, s), "neg_smape"] + row["mean"]) < 1e-9
+    pooled = want.groupby("run_id").t.mean()
+    for run, m in pooled.items():
+        assert abs(got.loc[(run, "ALL"), "neg_smape"] + m) < 1e-9
