@@ -173,10 +173,11 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     store (no watermark, so no request is ever dropped as late); each
     micro-batch is scored and appended once per batch id.
     """
-    from panelcast.plans.models import score_requests
+    from panelcast.plans.models import MODEL_VERSION, score_requests
 
     path = f"{data_dir.rstrip('/')}/scoring_requests.parquet"
-    root = store_path(spark, "streams", f"score_requests-{_tag(path)}")
+    # Scores depend on the stored models, so each model version keeps its own progress.
+    root = store_path(spark, "streams", f"score_requests-{_tag(path)}-{MODEL_VERSION}")
     src = _stream(spark, path, _REQUEST_SCHEMA).dropDuplicates(["request_id"])
     out = AppendTable(spark, f"{root}/scored")
     schema = ("request_id bigint, model_handle string, received_at timestamp_ntz, "
