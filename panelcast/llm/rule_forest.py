@@ -22,9 +22,7 @@ from panelcast.session import checkpoint_dir
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_letters",
-          "n_marks", "n_lines"]
-FEATURES = ["symbols_per_word", "chars_per_word", "dup_line_share", "repeat_share", "upper_share",
-            "marks_per_word"]
+          "n_marks"]
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS.encode(), np.uint8))
 _UPPER = np.isin(np.arange(256), np.arange(65, 91))
@@ -49,7 +47,6 @@ def rule_counts(texts: T.Texts) -> dict[str, np.ndarray]:
         "n_upper": inside(_UPPER[data]),
         "n_letters": inside(_LETTER[data]),
         "n_marks": inside(_MARK[data]),
-        "n_lines": T.per_text(texts, lines.text),
     }
 
 
@@ -87,7 +84,7 @@ def with_rule_counts(df: DataFrame, key: str, text: str) -> DataFrame:
     ``n_dup_lines``: lines with a word that equal an earlier line of the text.
     ``n_repeat_words``: words inside a three-word window that the text holds at
     least twice. ``n_upper``, ``n_letters``: ASCII letters. ``n_marks``:
-    punctuation and table bars. ``n_lines``: lines with a word.
+    punctuation and table bars.
     """
     source = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
@@ -103,12 +100,15 @@ def with_rule_counts(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def rule_features(counts: pd.DataFrame) -> np.ndarray:
-    """Shares and averages that don't depend on a text's length."""
+    """Symbols, characters and marks per word, and the share of capitals.
+
+    Repetition is left to the fixed limits: good texts often repeat a notice or a
+    heading, and would look rarer than they are.
+    """
     words, letters = counts["n_words"].clip(lower=1), counts["n_letters"].clip(lower=1)
     return np.column_stack([
-        counts["n_symbols"] / words, counts["word_chars"] / words,
-        counts["n_dup_lines"] / counts["n_lines"].clip(lower=1), counts["n_repeat_words"] / words,
-        counts["n_upper"] / letters, counts["n_marks"] / words]).astype(np.float64)
+        counts["n_symbols"] / words, counts["word_chars"] / words, counts["n_upper"] / letters,
+        counts["n_marks"] / words]).astype(np.float64)
 
 
 class IsolationForest:
