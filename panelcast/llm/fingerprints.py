@@ -70,14 +70,14 @@ def _shingle_sums(texts: T.Texts, paragraphs: T.Spans) -> np.ndarray:
 
 
 def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add a fingerprint column (lowercase hex) for each text column.
+    """Put a fingerprint (lowercase hex) in the place of each text column.
 
     ``columns`` maps a text column to the name of its fingerprint column, which
-    replaces a column of that name. A null text counts as empty; rows keep their
-    order within partitions, and all other columns stay as they are.
+    replaces a column of that name. A null text counts as empty and has a
+    fingerprint of zeros; all rows and other columns stay as they are.
     """
     new = list(columns.values())
-    kept = [f for f in df.schema.fields if f.name not in new]
+    kept = [f for f in df.schema.fields if f.name not in new and f.name not in columns]
     schema = StructType([*kept, *(StructField(name, StringType()) for name in new)])
     names = [f.name for f in kept]
     largest = next(iter(columns))

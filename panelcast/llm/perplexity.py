@@ -121,7 +121,9 @@ def filter_by_perplexity(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
     checkpoint_dir(spark)
     marked = labels.where(F.col(good) == 1).select(F.col(key).alias("key")).distinct()
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = count_grams(source.join(marked, "key", "left_semi"), "text").checkpoint()
+    # A merge join at any size: trusted keys are as many as the documents, so they aren't broadcast.
+    trusted_rows = source.join(marked.hint("merge"), "key", "left_semi")
+    counts = count_grams(trusted_rows, "text").checkpoint()
     table = kneser_ney_table(counts)
     seen = counts.toPandas()
     total = max(1, int(seen["count"].sum()))
@@ -143,6 +145,6 @@ def filter_by_perplexity(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
     limit = F.percentile_approx("perplexity", quantile, 100_000)
     overall = trusted.agg(limit).first()[0] or float("inf")
     by_lang = trusted.where(F.col("lang").isNotNull()).groupBy("lang").agg(limit.alias("own"))
-    return (scored.join(by_lang, "lang", "left")
+    return (scored.join(F.broadcast(by_lang), "lang", "left")  # one row per language
             .select(F.col("key").alias(key), "lang", "perplexity", F.coalesce("own", F.lit(overall)).alias("threshold"))
             .withColumn("kept", F.col("perplexity") <= F.col("threshold")))
