@@ -49,8 +49,9 @@ def week_label(yw: str | Column) -> Column:
 
 
 def label(c: str | Column, width: int = 2) -> Column:
-    """Number as left-zero-padded text, so models treat it as a category."""
-    return F.lpad(_col(c).cast("string"), width, "0")
+    """Number as text of at least ``width`` digits, so models treat it as a category."""
+    text = _col(c).cast("string")
+    return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)
 
 
 def weekday_monday0(date: str | Column) -> Column:

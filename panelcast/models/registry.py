@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import time
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -145,4 +145,4 @@ class ModelRegistry:
 
     @staticmethod
     def new_handle(prefix: str = "panel.train") -> str:
-        return f"{prefix}_pc_{int(time.time() * 1000)}"
+        return f"{prefix}_pc_{uuid.uuid4().hex}"

@@ -37,7 +37,7 @@ ALGORITHM_FAMILY = {
     "LGBMRegressor": "gradient_boosted_trees",
     "GBTRegressor": "gradient_boosted_trees",
 }
-MAX_BINS = 128
+MIN_BINS = 128
 
 
 def family_of(algorithm: str) -> str:
@@ -55,13 +55,13 @@ def _estimator(family: str, label: str, seed: int):
                                 regParam=1e-9, elasticNetParam=0.0, standardization=False)
     if family == "decision_tree":
         return DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=8,
-                                     maxBins=MAX_BINS, seed=seed)
+                                     maxBins=MIN_BINS, seed=seed)
     if family == "random_forest":
         return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=20,
-                                     maxDepth=8, maxBins=MAX_BINS, seed=seed, subsamplingRate=0.8)
+                                     maxDepth=8, maxBins=MIN_BINS, seed=seed, subsamplingRate=0.8)
     if family == "gradient_boosted_trees":
         return GBTRegressor(featuresCol="features", labelCol=label, maxIter=20, maxDepth=5,
-                            maxBins=MAX_BINS, seed=seed, stepSize=0.2)
+                            maxBins=MIN_BINS, seed=seed, stepSize=0.2)
     raise ValueError(f"unknown model family {family!r}")
 
 
@@ -89,7 +89,14 @@ def fit(train: DataFrame, family: str, label: str = TARGET, seed: int = 17,
         features: list[str] | None = None) -> PipelineModel:
     feats = features or FEATURES
     rows = train.select(*feats, F.col(label).cast("double").alias(label))
-    return pipeline(family, label, seed, feats).fit(rows)
+    plan = pipeline(family, label, seed, feats)
+    first, *rest = plan.getStages()
+    if family != "linear_regression" and isinstance(first, StringIndexer):
+        # A tree needs at least as many bins as its largest category feature has values.
+        indexer = first.fit(rows)
+        rest[-1].setMaxBins(max(MIN_BINS, 1 + max(map(len, indexer.labelsArray))))
+        plan.setStages([indexer, *rest])
+    return plan.fit(rows)
 
 
 def predict(model: PipelineModel, df: DataFrame, name: str = "prediction") -> DataFrame:

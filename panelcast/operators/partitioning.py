@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
-    """Hash-repartition by ``keys`` when ``df`` has fewer partitions than the cluster's cores.
+def spread(df: DataFrame, *keys: str, partitions: int = 32) -> DataFrame:
+    """Deal the rows of a small table out by ``keys``, before work that multiplies each row.
 
-    Small stored tables are packed into very few scan partitions; work that
-    multiplies each row (cross joins with a background set, model training
-    passes) would then run in one task. Large inputs are left untouched.
+    Small stored tables are packed into very few scan partitions; cross joins
+    with a background set or model training would then run in one task. The
+    number of partitions is fixed, so results that depend on the layout (such as
+    the rows that a forest's trees draw) are the same on every cluster.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    cols = [F.col(k) for k in keys]
-    return df.repartition(target, *cols) if cols else df.repartition(target)
+    return df.repartition(partitions, *keys)

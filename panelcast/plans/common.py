@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,9 +99,13 @@ def weekly_panel_from(inputs: PanelInputs) -> DataFrame:
 
 def save_table(spark: SparkSession, df: DataFrame, name: str,
                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the stored table ``name`` (replacing it) and read it back."""
-    path = store_path(spark, "tables", name)
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to a new folder, let the view ``name`` refer to it and return the stored rows.
+
+    Earlier results of the same name stay readable, and a failed write leaves
+    the view as it was.
+    """
+    path = store_path(spark, "tables", name, uuid.uuid4().hex)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -90,14 +90,15 @@ def _options(exclude_models: list[str] | None = None) -> str:
 
 def train_regression_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares linear model of N_next_noisy, saved under a new handle and catalogued."""
-    reg, artifact = family_model(spark, data_dir, "linear_regression")
-    model = reg.load_artifact(artifact)
+    reg = ModelRegistry.for_data(spark, data_dir)
+    handle = reg.new_handle()
+    model, artifact = R.fit(split_rows(spark, data_dir, "train"), "linear_regression"), f"model-{handle}"
+    reg.save_artifact(model, artifact)
     train = R.predict(model, split_rows(spark, data_dir, "train"))
     valid = R.predict(model, split_rows(spark, data_dir, "valid"))
     tr = train.agg(F.count(F.lit(1)).alias("n"),
                    (-F.avg(F.pow(F.col("N_next_noisy") - F.col("prediction"), 2))).alias("mse")).first()
     v = regression_scores(valid, "N_next", "prediction").first()
-    handle = reg.new_handle()
     model_id, run_id = reg.next_ids()
     reg.register([{"model_id": model_id, "model_handle": handle, "train_table_name": "panel.train",
                    "run_id": run_id, "task": "regression", "algorithm": "linear_regression",
@@ -153,22 +154,27 @@ def ensure_family_models(spark: SparkSession, data_dir: str, families: list[str]
     return reg
 
 
-def _search_result(spark: SparkSession, data_dir: str) -> tuple[ModelRegistry, DataFrame]:
-    """Run the model search once per input folder; later calls read its trial report."""
+def _search_result(spark: SparkSession, data_dir: str, anew: bool = False) -> tuple[ModelRegistry, DataFrame]:
+    """The newest search's trial report; the search runs if there is none yet, or ``anew``."""
     reg = ModelRegistry.for_data(spark, data_dir)
-    report = f"{reg.root}/runs/search-{MODEL_VERSION}"
-    if not storage.exists(spark, f"{report}/_SUCCESS"):
+    runs = f"{reg.root}/runs/search-{MODEL_VERSION}"
+    done = [n for n in storage.list_names(spark, runs) if storage.exists(spark, f"{runs}/{n}/_SUCCESS")]
+    report = f"{runs}/{max(done, key=int)}" if done else ""
+    if anew or not done:
         scores = cross_validated_scores(split_rows(spark, data_dir, "train"), SEARCH_FAMILIES)
         best = sorted(scores, key=lambda s: (-s[1], s[0]))[0][0]
-        _, artifact = family_model(spark, data_dir, best, reg)
+        artifact = f"model-{reg.new_handle()}"
+        reg.save_artifact(R.fit(split_rows(spark, data_dir, "train"), best), artifact)
         model_id, run_id = reg.next_ids()
+        report = f"{runs}/{run_id}"
         entries, rows = [], []
         for i, (fam, score) in enumerate(sorted(scores)):
-            handle = reg.new_handle() + f"{i}"
+            handle = reg.new_handle()
             entries.append({"model_id": model_id + i, "model_handle": handle,
                             "train_table_name": "panel.train", "run_id": run_id,
                             "task": "regression", "algorithm": fam, "target_column": "N_next_noisy",
                             "options": _options(["linear_regression"]), "optimization_score": score,
+                            "status": "ready" if fam == best else "deleted",
                             "artifact": artifact if fam == best else None})
             rows.append((run_id, fam, score, fam == best, handle, model_id + i, artifact if fam == best else None))
         reg.register(entries)
@@ -186,7 +192,7 @@ def selected_model(spark: SparkSession, data_dir: str):
 
 def train_regression_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search tree families by 3-fold cross-validated MSE; keep and catalogue the best."""
-    _, report = _search_result(spark, data_dir)
+    _, report = _search_result(spark, data_dir, anew=True)
     return report.select("run_id", "algorithm", "cv_neg_mse", "selected")
 
 
@@ -228,7 +234,7 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the selected model before and after storing, releasing and reloading it."""
     reg, sel = selected_model(spark, data_dir)
     valid = split_rows(spark, data_dir, "valid")
-    in_memory = R.fit(split_rows(spark, data_dir, "train"), sel["algorithm"])
+    in_memory = reg.load_artifact(sel["artifact"])
     handle = reg.new_handle()
     artifact = f"reload-{handle}"
     reg.save_artifact(in_memory, artifact)
@@ -282,24 +288,31 @@ def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
-    """Status and prediction for unpacked requests (one row per request)."""
+    """Status and prediction for unpacked requests (one row per request).
+
+    A request is scored with the stored model of its handle. Catalogued models
+    that came without stored files are replaced by one of the nearest family,
+    trained here; an algorithm without a counterpart counts as linear. Handles
+    of models for other tasks are known, but can't score a row: no prediction.
+    """
     reg = ModelRegistry.for_data(spark, data_dir)
-    cat = reg.catalog().where((F.col("status") == "ready") & (F.col("task") == "regression"))
-    ready = cat.select("model_handle", "algorithm")
-    labelled = requests.join(F.broadcast(ready), "model_handle", "left").withColumn(
-        "status", F.when(~F.col("complete"), F.lit("incomplete"))
-        .when(F.col("algorithm").isNull(), F.lit("unknown_model")).otherwise(F.lit("ok")))
-    families = sorted({R.family_of(r[0]) for r in ready.select("algorithm").distinct().collect()})
-    ensure_family_models(spark, data_dir, families, reg)
-    fam_of = F.create_map(*[x for a, f in R.ALGORITHM_FAMILY.items() for x in (F.lit(a), F.lit(f))])
-    labelled = labelled.withColumn("_family", F.coalesce(fam_of[F.col("algorithm")], F.col("algorithm")))
-    parts = [labelled.where(F.col("status") != "ok").withColumn("prediction", F.lit(None).cast("double"))]
-    for fam in families:
-        _, artifact = family_model(spark, data_dir, fam, reg)
-        subset = labelled.where((F.col("status") == "ok") & (F.col("_family") == fam))
-        parts.append(R.predict(reg.load_artifact(artifact), subset))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    ready = reg.catalog().where(F.col("status") == "ready").select("model_handle", "task", "algorithm", "artifact")
+    asked = ready.join(requests.select("model_handle").distinct(), "model_handle", "left_semi").where(
+        F.col("task") == "regression").collect()
+    own = {r["model_handle"]: r["artifact"] for r in asked if r["artifact"] and reg.has_artifact(r["artifact"])}
+    family = {r["model_handle"]: R.family_of(r["algorithm"]) for r in asked if r["model_handle"] not in own}
+    ensure_family_models(spark, data_dir, sorted(set(family.values())), reg)
+    model_of = own | {h: family_model(spark, data_dir, f, reg)[1] for h, f in family.items()}
+    models = spark.createDataFrame(list(model_of.items()), "model_handle string, _model string")
+    known = ready.select("model_handle", F.lit(True).alias("_known"))
+    labelled = (requests.join(F.broadcast(known), "model_handle", "left")
+                .join(F.broadcast(models), "model_handle", "left")
+                .withColumn("status", F.when(~F.col("complete"), F.lit("incomplete"))
+                            .when(F.col("_known").isNull(), F.lit("unknown_model")).otherwise(F.lit("ok"))))
+    scorable = (F.col("status") == "ok") & F.col("_model").isNotNull()
+    out = labelled.where(~scorable).withColumn("prediction", F.lit(None).cast("double"))
+    for artifact in sorted(set(model_of.values())):
+        subset = labelled.where(scorable & (F.col("_model") == artifact))
+        out = out.unionByName(R.predict(reg.load_artifact(artifact), subset))
     extra = [c for c in ("received_at",) if c in requests.columns]
     return out.select("request_id", "model_handle", *extra, "status", "prediction")

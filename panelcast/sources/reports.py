@@ -67,7 +67,8 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _field_count(line: Column) -> Column:
     """Number of comma-separated fields, ignoring commas inside double quotes."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
+    # A doubled quote closes one quoted stretch and opens the next, so none needs to be recognised.
+    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 

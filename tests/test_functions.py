@@ -51,9 +51,9 @@ def test_calendar_fields_of_sample_date(spark):
     assert (r.Week, r.Dayofweek, r.Weekday) == ("44", 1, 6)
 
 
-def test_labels_pad_and_cut(spark):
+def test_labels_pad_and_keep_long_numbers(spark):
     df = spark.createDataFrame([(7,), (123,)], "n int").select(label("n", 2).alias("l"))
-    assert [r.l for r in df.collect()] == ["07", "12"]
+    assert [r.l for r in df.collect()] == ["07", "123"]
 
 
 def test_seeded_uniform_is_stable_and_partition_free(spark):

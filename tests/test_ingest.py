@@ -78,3 +78,12 @@ def test_csv_bad_fields_become_null_and_strict_mode_fails(spark, tmp_path):
     assert rows[2].id == 2 and rows[2].block is None
     with pytest.raises(Exception):
         read_report_csv(spark, str(path), strict=True).collect()
+
+
+def test_very_long_quoted_field_parses(spark):
+    # Made-up line for the test: one quoted field of a million characters with doubled quotes and commas.
+    field = 'A ""B"", ' * 110_000
+    line = (f'1,AB1,01/02/2016 01:00:00 AM,"{field}",0110,THEFT,D,YARD,false,false,'
+            '111,1,7,5,06,1,2,2016,01/03/2016 01:00:00 AM,41.8,-87.6,"(41.8, -87.6)"')
+    row = parse_drop_lines(spark.createDataFrame([(line,)], "line string")).first()
+    assert row.n_fields == 22 and row.bad_reasons == [] and len(row.Block) == 7 * 110_000

@@ -73,3 +73,37 @@ def test_unused_feature_has_zero_importance_and_attribution(spark):
     bg = X.background_sample(data, KEY, n=20)
     att = X.attributions(model, full.limit(10), KEY, bg).where("feature_ = 'Week'")
     assert np.allclose([r.attribution for r in att.collect()], 0.0)
+
+
+def test_trees_take_more_categories_than_default_bins(spark):
+    rows = spark.range(600).select(
+        (F.col("id") % 200 + 1).cast("string").alias("Ward"), F.lit("A").alias("Primary_Type"),
+        F.lit("2010").alias("Year"), F.lit("01").alias("Week"), F.lit(0).alias("N_change"),
+        (F.col("id") % 5).alias("N_current"), (F.col("id") % 200).cast("double").alias("N_next_noisy"))
+    assert R.predict(R.fit(rows, "decision_tree"), rows).where("prediction is null").count() == 0
+
+
+def test_every_request_is_answered_by_its_own_model(spark, small_dir, monkeypatch):
+    from panelcast.models.registry import ModelRegistry
+    from panelcast.plans import models as M
+
+    reg = ModelRegistry(spark, f"{spark.conf.get('panelcast.store.dir')}/own-models")
+    data = _planted(spark, weeks=20, wards=5).cache()
+    entries = []
+    for i, scale in enumerate((1, 3)):
+        reg.save_artifact(R.fit(data.withColumn("N_next_noisy", F.col("N_next_noisy") * scale), "linear_regression"), f"m{i}")
+        entries.append({"model_id": i, "model_handle": f"h{i}", "task": "regression",
+                        "algorithm": "linear_regression", "artifact": f"m{i}"})
+    entries += [{"model_id": 2, "model_handle": "svr", "task": "regression", "algorithm": "SVR"},
+                {"model_id": 3, "model_handle": "daily", "task": "forecasting", "algorithm": "naive"}]
+    reg.register(entries)
+    monkeypatch.setattr(M.ModelRegistry, "for_data", classmethod(lambda cls, *_: reg))
+    monkeypatch.setattr(M, "ensure_family_models", lambda *_: reg)
+    monkeypatch.setattr(M, "family_model", lambda *_: (reg, "m0"))
+    one = data.limit(1).select(*R.FEATURES, F.lit(True).alias("complete"))
+    asked = spark.createDataFrame([(i, h) for i, h in enumerate(["h0", "h1", "svr", "daily", "none"])],
+                                  "request_id bigint, model_handle string")
+    got = {r.model_handle: r for r in M.score_requests(spark, small_dir, asked.join(one)).collect()}
+    assert len(got) == 5 and abs(got["h1"].prediction - 3 * got["h0"].prediction) < 1e-4
+    assert got["svr"].prediction == got["h0"].prediction
+    assert (got["daily"].status, got["daily"].prediction, got["none"].status) == ("ok", None, "unknown_model")
