@@ -31,6 +31,8 @@ from panelcast.session import store_path
 from panelcast.sources import storage
 
 KEY = ["Ward", "Primary_Type", "Date"]
+# The panel's size is bounded, and a tree fit is hundreds of short passes over it: few partitions do.
+TRAINING_PARTITIONS = 8
 MODEL_VERSION = "m3"
 SEARCH_FAMILIES = ["decision_tree", "gradient_boosted_trees", "random_forest"]
 PANEL_COLUMNS = ["ID", "Date", "Year", "Week", "Ward", "Primary_Type", "N_change", "N_current", "N_next"]
@@ -56,7 +58,7 @@ def splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = splits(spark, data_dir).where(F.col("split") == name).drop("split")
-    return spread(rows, *KEY)
+    return spread(rows, *KEY, partitions=TRAINING_PARTITIONS)
 
 
 def family_model(spark: SparkSession, data_dir: str, family: str, reg: ModelRegistry | None = None):
