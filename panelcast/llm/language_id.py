@@ -6,12 +6,13 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm import textarrays as T
-from panelcast.llm.sampling import labelled_sample
+from panelcast.llm.sampling import fit_in_one_task, labelled_sample
 from panelcast.llm.subwords import SubwordClassifier
 
 UNKNOWN = "und"
@@ -29,9 +30,13 @@ def predict_languages(df: DataFrame, labelled: DataFrame, key: str = "doc_id", t
     score 0; so do all texts if nothing is labelled. Repeated rows stay.
     """
     known = labelled.select(key, text, lang).where(F.col(text).isNotNull())
-    sample = labelled_sample(known, key, lang, per_language).select(text, lang).toPandas()
-    sample = sample.sort_values([lang, text])
-    model = SubwordClassifier(sample[text].tolist(), sample[lang].tolist()) if len(sample) else None
+    sample = labelled_sample(known, key, lang, per_language).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+
+    def fit(rows: pd.DataFrame) -> SubwordClassifier:
+        rows = rows.sort_values(["lang", "text"])
+        return SubwordClassifier(rows["text"].tolist(), rows["lang"].tolist())
+
+    model = fit_in_one_task(sample, fit)
     source = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
 

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +28,18 @@ def labelled_sample(df: DataFrame, key: str, label: str, per_label: int, seed: i
     for value, count in sorted(counts.items(), key=str):
         share = F.when(F.col(label) == F.lit(value), min(1.0, per_label / count)).otherwise(share)
     return labelled.where(seeded_uniform(seed, "fit", key) < share)
+
+
+def fit_in_one_task(sample: DataFrame, fit: Callable[[pd.DataFrame], Any]) -> Any:
+    """What ``fit`` makes of a bounded sample, or None if it is empty.
+
+    The sample's rows go to one task, so that only the fitted model takes up memory on the driver.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch.to_pandas() for batch in batches if batch.num_rows]
+        if parts:
+            model = pickle.dumps(fit(pd.concat(parts, ignore_index=True)))
+            yield pa.RecordBatch.from_pydict({"model": pa.array([model], pa.binary())})
+
+    found = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else None
