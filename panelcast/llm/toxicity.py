@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm import textarrays as T
-from panelcast.llm.sampling import labelled_sample
+from panelcast.llm.sampling import fit_in_one_task, labelled_sample
 
 WINDOW = 16
 STRIDE = 8
@@ -265,10 +266,15 @@ def score_toxicity(df: DataFrame, labelled: DataFrame, key: str = "doc_id", text
     """
     known = labelled.select(key, text, F.col(toxic).cast("int").alias("label")).where(
         F.col(text).isNotNull() & F.col(toxic).isin(0, 1))
-    sample = labelled_sample(known, key, "label", per_label).select(key, text, "label").toPandas()
-    sample = sample.sort_values([key, text])
-    both = sample["label"].nunique() == 2
-    network = WindowNetwork(sample[text].tolist(), sample["label"].to_numpy()) if both else None
+    sample = labelled_sample(known, key, "label", per_label).select(
+        F.col(key).alias("key"), F.col(text).alias("text"), "label")
+
+    def fit(rows: pd.DataFrame) -> WindowNetwork | None:
+        rows = rows.sort_values(["key", "text"])
+        both = rows["label"].nunique() == 2
+        return WindowNetwork(rows["text"].tolist(), rows["label"].to_numpy()) if both else None
+
+    network = fit_in_one_task(sample, fit)
     source = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
 
