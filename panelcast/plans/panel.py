@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.random import seeded_uniform
 from panelcast.operators import panel as P
+from panelcast.operators.medians import exact_medians
 from panelcast.operators.splits import jitter, split_by_cutoff_and_share
 from panelcast.plans.common import (
     DEFAULT,
@@ -116,11 +117,9 @@ def reconcile_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts across the panel stages, to confirm the panel conserves reports."""
     i = panel_inputs(spark, data_dir)
     n_current = i.cube.agg(F.sum("N").cast("long").alias("n_current_reports"))
-    n_filtered = (P.weekly_cube_counts(i.cube, i.spine, i.wards, i.top_types)
-                  .agg(F.sum("N_events").cast("long").alias("n_filtered_reports")))
-    n_days = i.spine.agg(F.count(F.lit(1)).alias("d"))
-    n_wards = i.wards.agg(F.count(F.lit(1)).alias("w"))
-    n_types = i.top_types.agg(F.count(F.lit(1)).alias("t"))
+    # Counted from the reports themselves, not from the cube that feeds the panel.
+    n_filtered = cleaned_reports(spark, data_dir, i).agg(F.count(F.lit(1)).alias("n_filtered_reports"))
+    n_grid = P.dense_grid(i.spine, i.wards, i.top_types).agg(F.count(F.lit(1)).alias("n_grid_rows"))
     grid = P.weekly_grid(i.spine, i.wards, i.top_types)
     counts = P.weekly_cube_counts(i.cube, i.spine, i.wards, i.top_types)
     filled = P.zero_fill(grid, counts)
@@ -129,13 +128,12 @@ def reconcile_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = P.lead_lag_features(filled, ["Ward", "Primary_Type"])
     panel_stats = panel.agg(F.count(F.lit(1)).alias("n_panel_rows"),
                             F.sum("N_current").cast("long").alias("sum_panel_n_current"))
-    one_row = (n_current.crossJoin(n_filtered).crossJoin(n_days).crossJoin(n_wards)
-               .crossJoin(n_types).crossJoin(n_weekly).crossJoin(sum_current)
-               .crossJoin(panel_stats))
+    one_row = (n_current.crossJoin(n_filtered).crossJoin(n_grid).crossJoin(n_weekly)
+               .crossJoin(sum_current).crossJoin(panel_stats))
     return one_row.select(
         "n_current_reports",
-        F.coalesce("n_filtered_reports", F.lit(0)).alias("n_filtered_reports"),
-        (F.col("d") * F.col("w") * F.col("t")).cast("long").alias("n_grid_rows"),
+        "n_filtered_reports",
+        "n_grid_rows",
         F.col("n_weekly_grid_rows").cast("long"),
         F.coalesce("sum_n_current", F.lit(0)).cast("long").alias("sum_n_current"),
         F.col("n_panel_rows").cast("long"),
@@ -235,20 +233,21 @@ def build_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centered_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned report's position relative to the median of all cleaned positions."""
-    c = cleaned_reports(spark, data_dir).where(
-        F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull())
-    lat, lon = F.col("Latitude").cast("double"), F.col("Longitude").cast("double")
-    ref = c.agg(F.median(lat).alias("lat_ref"), F.median(lon).alias("lon_ref"))
-    return (c.crossJoin(F.broadcast(ref))
-            .select("ID", "Ward", (lat - F.col("lat_ref")).alias("delta_Latitude"),
-                    (lon - F.col("lon_ref")).alias("delta_Longitude")))
+    positions = save_table(spark, cleaned_reports(spark, data_dir).where(
+        F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()).select(
+        "ID", "Ward", F.col("Latitude").cast("double"), F.col("Longitude").cast("double")), "report_positions")
+    middle = exact_medians(positions, "Latitude", "lat_ref").crossJoin(
+        exact_medians(positions, "Longitude", "lon_ref"))
+    return (positions.crossJoin(F.broadcast(middle))
+            .select("ID", "Ward", (F.col("Latitude") - F.col("lat_ref")).alias("delta_Latitude"),
+                    (F.col("Longitude") - F.col("lon_ref")).alias("delta_Longitude")))
 
 
 def ward_label_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One map label per ward at the median of its centred positions."""
-    c = centered_coordinates(spark, data_dir)
-    return c.groupBy("Ward").agg(F.median(F.col("delta_Longitude") / 2).alias("label_x"),
-                                 F.median("delta_Latitude").alias("label_y"))
+    c = centered_coordinates(spark, data_dir).withColumn("half", F.col("delta_Longitude") / 2)
+    return exact_medians(c, "half", "label_x", ["Ward"]).join(
+        exact_medians(c, "delta_Latitude", "label_y", ["Ward"]), "Ward")
 
 
 def panel_rows_as_json(spark: SparkSession, data_dir: str,
