@@ -41,11 +41,15 @@ def domain_posteriors(df: DataFrame, model: SubwordClassifier, key: str, text: s
     return source.mapInArrow(read, f"key {kind}, tokens bigint, shares array<double>").withColumnRenamed("key", key)
 
 
-def fit_rates(posteriors: DataFrame, targets: np.ndarray, steps: int = 40, close: float = 1e-3) -> np.ndarray:
+def fit_rates(posteriors: DataFrame, targets: np.ndarray, least: float = 0.0, steps: int = 40,
+              close: float = 1e-3) -> np.ndarray:
     """The gradient steps that lead from rate 1 to the solution, one row each.
 
     A document's rate follows from its shares alone: ``rates_after`` applies the
-    steps. They stop once every domain is within ``close`` of its target.
+    steps. They stop once every domain is within ``close`` of its target. Rates
+    stay at ``least`` or above. If that is over 0, a domain may end up with more
+    than its target, as repeated documents of others add to it; all targets then
+    grow alike until none is exceeded.
     """
     size = len(targets)
     taken = np.zeros((0, size))
@@ -55,27 +59,30 @@ def fit_rates(posteriors: DataFrame, targets: np.ndarray, steps: int = 40, close
     # Dividing by the curvature lets domains of very different size advance alike.
     inverse = np.linalg.pinv(curve + 1e-6 * np.trace(curve) / size * np.eye(size))
     for _ in range(steps):
-        rate = _rates(taken)("shares")
-        reached = posteriors.agg(*(F.sum(F.col("tokens") * rate * a) for a in shares)).first()
-        missing = np.array([v or 0.0 for v in reached]) - targets
+        rate = _rates(taken, least)("shares")
+        sums = posteriors.agg(*(F.sum(F.col("tokens") * rate * a) for a in shares)).first()
+        reached = np.array([v or 0.0 for v in sums])
+        if least and (targets > 0).any():
+            targets = targets * max(1.0, (reached[targets > 0] / targets[targets > 0]).max())
+        missing = reached - targets
         if (np.abs(missing) <= close * np.maximum(targets, 1)).all():
             break
         taken = np.vstack([taken, inverse @ missing])
     return taken
 
 
-def rates_after(steps: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Projected gradient: from 1, go each step against the gradient and back up to 0 where below."""
+def rates_after(steps: np.ndarray, shares: np.ndarray, least: float = 0.0) -> np.ndarray:
+    """Projected gradient: from 1, go each step against the gradient and back up to ``least`` where below."""
     rate = np.ones(len(shares))
     for step in steps:
-        rate = np.maximum(0, rate - shares @ step)
+        rate = np.maximum(least, rate - shares @ step)
     return rate
 
 
-def _rates(steps: np.ndarray):
+def _rates(steps: np.ndarray, least: float):
     @F.pandas_udf("double")
     def rate(shares: pd.Series) -> pd.Series:
-        return pd.Series(rates_after(steps, np.stack(shares.to_numpy())) if len(shares) else [], dtype=float)
+        return pd.Series(rates_after(steps, np.stack(shares.to_numpy()), least) if len(shares) else [], dtype=float)
 
     return rate
 
@@ -86,7 +93,8 @@ def mixing_rates(df: DataFrame, labelled: DataFrame, weights: dict[str, float] |
 
     ``weights`` gives each domain's target share of the tokens. Without it, the
     targets are the present shares to the power ``flatten``, which lifts small
-    domains. The total is the smallest for which no domain has to shrink.
+    domains, and no rate is below 1, so that every document is read. The total is
+    about the smallest for which no domain has to shrink.
     The classifier learns from about ``per_domain`` rows of each domain in
     ``labelled``. Null and empty texts have no tokens and don't affect totals.
     Without labelled rows every rate is 1. Repeated rows stay.
@@ -106,17 +114,18 @@ def mixing_rates(df: DataFrame, labelled: DataFrame, weights: dict[str, float] |
     aim = np.array([weights[c] for c in model.classes]) if weights else (present / max(present.sum(), 1)) ** flatten
     aim = aim / max(aim.sum(), 1e-12)
     total = (present[aim > 0] / aim[aim > 0]).max() if (aim > 0).any() else 0.0
-    steps = fit_rates(found, aim * total)
+    least = 0.0 if weights else 1.0
+    steps = fit_rates(found, aim * total, least)
     names = F.array(*(F.lit(c) for c in model.classes))
     return found.select(key, "tokens", F.map_from_arrays(names, "shares").alias("domain_shares"),
-                        _rates(steps)("shares").alias("rate"))
+                        _rates(steps, least)("shares").alias("rate"))
 
 
 def mix(df: DataFrame, labelled: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The rows of ``df`` repeated by their mixing rates.
 
     A rate of 1.3 gives one row and, for three keys in ten, a second one; the
-    choice depends on the key alone.
+    choice depends on the key alone. Only explicit ``weights`` can leave out rows.
     """
     rates = mixing_rates(df, labelled, key=key, **options).groupBy(key).agg(F.max("rate").alias("_rate"))
     whole = F.floor("_rate").cast("int")

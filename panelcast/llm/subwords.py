@@ -55,9 +55,12 @@ class SubwordClassifier:
                 wrong = _softmax(hidden @ layer + bias)
                 wrong[target[i]] -= 1
                 back = layer @ wrong
-                layer -= step * np.outer(hidden, wrong)
+                # Texts of a few repeated grams move far; beyond 2 / curvature, steps would overshoot without end.
+                reach = step * len(at) ** 0.5
+                reach = min(reach, 2 / max(float(share @ share) * float((layer * layer).sum()), 1e-9))
+                layer -= min(step, 2 / max(float(hidden @ hidden), 1e-9)) * np.outer(hidden, wrong)
                 bias -= 0.1 * step * wrong
-                embed[at] -= step * len(at) ** 0.5 * share[:, None] * back
+                embed[at] -= reach * share[:, None] * back
         self.table, self.bias, self.heat = np.ascontiguousarray((embed @ layer).T), bias, 1.0
         self._calibrate([rows[i] for i in held], target[held])
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -15,7 +16,9 @@ from tokenizers import Tokenizer
 
 from panelcast.llm import bpe_transducer, credentials, fingerprints, language_id, mixing, perplexity
 from panelcast.llm import rule_forest, simhash, token_files, toxicity
+from panelcast.llm import textarrays as T
 from panelcast.llm.pieces import SPLIT_PATTERN
+from panelcast.llm.subwords import SubwordClassifier
 
 ODD = ["", None, " ", "a", "a b c a b c a", "x  y \n\n z ", "É ß 日本 語 😀", "don't stop 123!?", "\x0b\x1c tab\t",
        "same line\nother\nsame line", "\n\n", "a" * 3000, "word " * 3000]
@@ -191,6 +194,22 @@ def test_language_and_mixing(spark, none):
     assert language_id.predict_languages(none, none).count() == mixing.mixing_rates(none, none).count() == 0
 
 
+def test_mixing_keeps_every_document(spark):
+    rng = random.Random(8)
+    both = "radio hotel taxi menu film bus".split()
+    words = {"en": [*both, "the", "and", "river"], "de": [*both, "der", "und", "fluss"]}
+    rows = [(i, " ".join(rng.choices(words[lang], k=12)), lang) for i, lang in enumerate(["en"] * 300 + ["de"] * 60)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert min(r.rate for r in mixing.mixing_rates(df, df).collect()) >= 1
+    assert {r.doc_id for r in mixing.mix(df, df).collect()} == set(range(360))
+
+
+def test_language_training_survives_repeated_words_with_mixed_labels():
+    texts = ["aaaa" * 50, "aaaa" * 50, "the river and the stone", "der fluss und der stein"] * 60
+    model = SubwordClassifier(texts, ["en", "de", "en", "de"] * 60)
+    assert (model.probabilities(T.texts_of(pa.array(texts[2:4]))).argmax(1) == [1, 0]).all()
+
+
 def test_toxic_words_are_found_in_unseen_texts(spark, none):
     rng = random.Random(6)
     plain = "the old river ran past our quiet house under green hills by night".split()
