@@ -2,7 +2,7 @@
 
 A word enters the network as the sum of a word embedding (only words seen in
 several training texts have one) and the average embedding of its character
-trigrams. Gated recurrent units read each window in both directions, attention
+trigrams; long runs without a space enter in several pieces. Gated recurrent units read each window in both directions, attention
 pools their states, and a linear unit scores the window. A text's score is that
 of its strongest window. Everything is trained here with NumPy.
 """
@@ -22,6 +22,7 @@ from panelcast.llm.sampling import fit_in_one_task, labelled_sample
 
 WINDOW = 16
 STRIDE = 8
+_PIECE_BYTES = 32
 _TRIGRAM_BITS = 12
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -48,6 +49,20 @@ def _folded(texts: T.Texts) -> T.Texts:
     return T.Texts(_FOLD[texts.data], texts.bounds)
 
 
+def _words(texts: T.Texts) -> tuple[T.Spans, np.ndarray]:
+    """Words and their hashes. Longer ones, as in scripts without spaces, are cut into pieces that cover every byte.
+
+    A piece's hash includes the neighbouring bytes of its word, which its trigrams include as well.
+    """
+    words = T.word_spans(texts)
+    pieces = -(-(words.end - words.start) // _PIECE_BYTES)
+    word = np.repeat(np.arange(len(pieces)), pieces)
+    start = words.start[word] + _PIECE_BYTES * (np.arange(len(word)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    end = np.minimum(start + _PIECE_BYTES, words.end[word])
+    around = T.Spans(np.maximum(start - 1, words.start[word]), np.minimum(end + 1, words.end[word]), words.text[word])
+    return T.Spans(start, end, around.text), T.span_hashes(texts.data, around)
+
+
 def _windows(texts: T.Texts, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word positions of every window (-1 past a text's last word) and each window's text."""
     first = np.searchsorted(owner, np.arange(len(texts) + 1))
@@ -66,8 +81,7 @@ class WindowNetwork:
                  least_texts: int = 4, steps: int = 200, rate: float = 0.03, seed: int = 2):
         rng = np.random.default_rng(seed)
         folded = _folded(T.texts_of(pa.array(texts, pa.string())))
-        spans = T.word_spans(folded)
-        hashes = T.span_hashes(folded.data, spans)
+        spans, hashes = _words(folded)
         pairs = np.unique(np.stack([hashes, spans.text.astype(np.uint64)]), axis=1)
         words, seen = np.unique(pairs[0], return_counts=True)
         self.known = words[seen >= least_texts]
@@ -98,7 +112,7 @@ class WindowNetwork:
         at = np.searchsorted(self.known, hashes[first])
         found = at < len(self.known)
         found[found] = self.known[at[found]] == hashes[first][found]
-        size = np.minimum(spans.end[first] - spans.start[first], 32)
+        size = spans.end[first] - spans.start[first]
         owner = np.repeat(np.arange(len(first)), size)
         place = np.repeat(spans.start[first], size) + np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
         b = np.concatenate([[32], texts.data, [32]]).astype(np.uint32)
@@ -240,10 +254,10 @@ class WindowNetwork:
     def strongest(self, texts: T.Texts) -> np.ndarray:
         """The score of each text's strongest window, before calibration; -10 without words."""
         folded = _folded(texts)
-        spans = T.word_spans(folded)
+        spans, hashes = _words(folded)
         best = np.full(len(texts), -10.0)
         if len(spans.start):
-            word, known, gram, _, size = self._inputs(folded, spans, T.span_hashes(folded.data, spans))
+            word, known, gram, _, size = self._inputs(folded, spans, hashes)
             x = self._embed(known, gram, size)
             gates = {s: x @ self.w[f"x{s}"] + self.w[f"c{s}"] for s in "fb"}
             at, owner = _windows(folded, spans.text)

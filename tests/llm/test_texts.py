@@ -210,6 +210,20 @@ def test_language_training_survives_repeated_words_with_mixed_labels():
     assert (model.probabilities(T.texts_of(pa.array(texts[2:4]))).argmax(1) == [1, 0]).all()
 
 
+def test_toxicity_reads_long_runs_to_their_end():
+    rng = random.Random(9)
+    plain = "the old river ran past our quiet house under green hills by night".split()
+    texts = [rng.choices(plain, k=30) for _ in range(200)]
+    for i in range(0, 200, 2):
+        texts[i][rng.randrange(30)] = "grumblewort"
+    network = toxicity.WindowNetwork([" ".join(t) for t in texts], 1 - np.arange(200) % 2)
+    start = "x" * 40
+    ends = network.strongest(T.texts_of(pa.array([start + "river", start + "grumblewort"])))
+    assert abs(ends[1] - ends[0]) > 0.01
+    spans, _ = toxicity._words(T.texts_of(pa.array(["ab " + "x" * 70])))
+    assert list(zip(spans.start, spans.end)) == [(0, 2), (3, 35), (35, 67), (67, 73)]
+
+
 def test_toxic_words_are_found_in_unseen_texts(spark, none):
     rng = random.Random(6)
     plain = "the old river ran past our quiet house under green hills by night".split()
