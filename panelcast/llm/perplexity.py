@@ -1,11 +1,11 @@
 """Quality by perplexity: an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each character from the three before it. Characters are
-folded to a small alphabet first, so there are at most ``SIZE ** 4`` different
-n-grams, however much text there is: counts come from all trusted documents in
-one sharded aggregation, and the finished table is small enough for every task.
-Text unlike trusted text has a high perplexity; the limit for each language is a
-high quantile over its trusted documents.
+The model predicts each word from the one before it. Counts come from all
+trusted documents and stay in Spark, dealt out over shards. The logarithm of a
+text's probability is a sum of one weight per word and one per known word pair,
+so each document's n-grams are counted once, packed, sent to the shards of their
+weights and summed up. Text unlike trusted text has a high perplexity; the limit
+for each language is a high quantile over its trusted documents.
 """
 
 from __future__ import annotations
@@ -14,97 +14,146 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm import textarrays as T
 from panelcast.session import checkpoint_dir
 
-SIZE = 44
-ORDER = 4
-START = 0
-#: A text counts as this many characters longer, at the trusted text's average score.
-STEADY_CHARS = 60
+#: Stands before the first and after the last word of a text.
+EDGE = np.uint64(0x5851F42D4C957F2D)
+#: A text counts as this many words longer, at the trusted text's average score.
+STEADY_WORDS = 10
+_SLICE_BYTES = 3 << 20
+_SHARD_BYTES = 64 << 20
 
+# Letters and digits form words; marks, and characters of three or more bytes, stand alone.
+_KIND = np.full(256, 2, np.uint8)
+_KIND[T.SPACE] = 0
+_KIND[48:58] = _KIND[65:91] = _KIND[97:123] = _KIND[0x80:0xE0] = 1
 
-def _alphabet() -> np.ndarray:
-    """The symbol of each byte: letters apart, capitals, digits and symbols together, others by class."""
-    of = np.full(256, 33, np.uint8)
-    of[97:123] = np.arange(1, 27)
-    of[65:91], of[48:58] = 27, 28
-    for symbol, members in enumerate((b" \t\r", b"\n", b".,;:", b"!?"), 29):
-        of[np.frombuffer(members, np.uint8)] = symbol
-    of[np.frombuffer(b"#*$%&|<>", np.uint8)] = 34
-    of[192:] = 35  # the first byte of a character beyond ASCII
-    of[128:192] = 36 + np.arange(64) % 8
-    return of
 
+def word_pairs(texts: T.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each word (or ``EDGE``) and the one before it, and the number of their text."""
+    data = texts.data
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    opens = (data & 0xC0) != 0x80
+    kind = _KIND[data[np.maximum.accumulate(np.where(opens, np.arange(len(data)), 0))]]
+    fresh = np.ones(len(data) + 1, bool)
+    fresh[1:-1] = opens[1:] & ((kind[1:] != 1) | (kind[:-1] != 1))
+    fresh[texts.bounds] = True
+    start, end = np.flatnonzero(fresh[:-1] & (kind > 0)), np.flatnonzero(fresh[1:] & (kind > 0)) + 1
+    spans = T.Spans(start, end, T.text_index(texts, start))
+    last = np.flatnonzero(np.diff(spans.text, append=len(texts))) + 1
+    word = np.insert(T.span_hashes(data, spans), last, EDGE)
+    return np.concatenate([[EDGE], word[:-1]])[:len(word)], word, np.insert(spans.text, last, spans.text[last - 1])
 
-_SYMBOL = _alphabet()
 
+def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (before << np.uint64(21) | before >> np.uint64(43)) ^ word
 
-def gram_numbers(texts: T.Texts) -> np.ndarray:
-    """For each byte the number of the n-gram that ends there; the places before a text hold ``START``."""
-    symbols = _SYMBOL[texts.data].astype(np.int32)
-    number = symbols.copy()
-    lengths = np.diff(texts.bounds)
-    since = np.arange(len(symbols)) - np.repeat(texts.bounds[:-1], lengths)
-    for back in range(1, ORDER):
-        earlier = np.zeros_like(symbols)
-        earlier[back:] = symbols[:-back] if len(symbols) > back else symbols[:0]
-        number += np.where(since >= back, earlier, START) * SIZE ** back
-    return number
 
-
-def count_grams(trusted: DataFrame, text: str) -> DataFrame:
-    """How often each n-gram occurs in all the texts: columns ``gram`` and ``count``."""
+def count_pairs(trusted: DataFrame, text: str) -> DataFrame:
+    """How often each word follows another in all the texts: ``before``, ``word`` and ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SIZE ** ORDER, np.int32)
-        for batch in T.text_slices(batches, "text"):
-            grams, counts = np.unique(gram_numbers(T.texts_of(batch.column(0))), return_counts=True)
-            total[grams] += counts.astype(np.int32)
-        seen = np.flatnonzero(total)
-        for at in range(0, len(seen), 65_536):
-            part = seen[at:at + 65_536]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part].astype(np.int64))], ["gram", "count"])
-
-    parts = trusted.select(F.col(text).alias("text")).mapInArrow(count, "gram bigint, count bigint")
-    return parts.groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Discounted shares of n-grams in their context, and what each context leaves to shorter ones."""
+        for batch in T.text_slices(batches, "text", _SLICE_BYTES):
+            before, word, _ = word_pairs(T.texts_of(batch.column(0)))
+            key = _pair_key(before, word)
+            order = np.argsort(key)
+            first = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+            at = order[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(before[at].view(np.int64)), pa.array(word[at].view(np.int64)),
+                 pa.array(np.diff(first, append=len(key)))], ["before", "word", "count"])
+
+    parts = trusted.select(F.col(text).alias("text")).mapInArrow(count, "before bigint, word bigint, count bigint")
+    return parts.groupBy("before", "word").agg(F.sum("count").alias("count"))
+
+
+def _discount(counts: DataFrame) -> Column:
+    """What each ``count`` gives up to words not seen there."""
     kinds = dict.fromkeys((1, 2, 3, 4), 0)
     kinds |= {r[0]: r[1] for r in counts.where("count <= 4").groupBy("count").count().collect()}
     y = kinds[1] / max(1, kinds[1] + 2 * kinds[2])
     cut = [min(k, max(0.1, k - (k + 1) * y * kinds[k + 1] / kinds[k])) if kinds[k] else 0.5 * k for k in (1, 2, 3)]
-    less = F.when(F.col("count") == 1, cut[0]).when(F.col("count") == 2, cut[1]).otherwise(cut[2])
-    rows = counts.select("gram", "count", less.alias("less"), F.floor(F.col("gram") / SIZE).alias("context"))
-    contexts = rows.groupBy("context").agg(F.sum("count").alias("total"), F.sum("less").alias("spared"))
-    shares = rows.join(contexts, "context").select("gram", ((F.col("count") - F.col("less")) / F.col("total")).alias("share"))
-    return shares, contexts.select("context", (F.col("spared") / F.col("total")).alias("rest"))
+    return F.when(F.col("count") == 1, cut[0]).when(F.col("count") == 2, cut[1]).otherwise(cut[2])
 
 
-def kneser_ney_table(counts: DataFrame) -> np.ndarray:
-    """The natural logarithm of P(last character | the ones before it) for every possible n-gram.
+def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Words, pairs and the chance of an unknown word.
 
-    Orders below the highest count in how many different contexts an n-gram
-    occurs, not how often. All tables are bounded by the alphabet.
+    A word's ``chance`` follows from how many different words it comes after, and
+    ``rest`` is what it leaves to words that were not seen after it. A pair's
+    chance is ``rest`` of the first times ``chance`` of the second times ``gain``.
     """
-    levels = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        levels.append(levels[-1].groupBy((F.col("gram") % SIZE ** order).alias("gram")).agg(F.count("*").alias("count")))
-    chance = np.full(1, 1 / SIZE)
-    for order, level in enumerate(reversed(levels), 1):
-        shares, contexts = (part.toPandas() for part in _discounted(level))
-        rest = np.ones(SIZE ** (order - 1))
-        rest[contexts["context"].to_numpy(np.int64)] = contexts["rest"]
-        own = np.zeros(SIZE ** order)
-        own[shares["gram"].to_numpy(np.int64)] = shares["share"]
-        lower = chance if order == 1 else np.tile(chance, SIZE)
-        chance = own + np.repeat(rest, SIZE) * lower if order > 1 else own + rest[0] * lower
-    return np.log(np.maximum(chance, 1e-12)).astype(np.float32)
+    less = _discount(pairs)
+    leads = pairs.groupBy(F.col("before").alias("word")).agg(
+        F.sum("count").alias("total"), (F.sum(less) / F.sum("count")).alias("rest"))
+    follows = pairs.groupBy("word").agg(F.count("*").alias("count"), F.sum("count").alias("seen")).checkpoint()
+    spared = _discount(follows)
+    total, left, size = follows.agg(F.sum("count"), F.sum(spared), F.count("*")).first()
+    unknown = left / total / (size + 1) if size else 1.0
+    chance = (F.col("count") - spared) / F.lit(total or 1) + F.lit(unknown)
+    words = follows.select("word", "seen", chance.alias("chance")).join(leads, "word").checkpoint()
+    gain = 1 + (F.col("count") - less) / (F.col("total") * F.col("rest") * F.col("chance"))
+    known = (pairs.join(words.select(F.col("word").alias("before"), "total", "rest"), "before")
+             .join(words.select("word", "chance"), "word").select("before", "word", "count", gain.alias("gain")))
+    return words, known, unknown
+
+
+def _packed(source: DataFrame, shards: int) -> DataFrame:
+    """Each document's words and pairs with their counts, one row per shard and slice of texts."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in T.text_slices(batches, "text", _SLICE_BYTES):
+            before, word, text = word_pairs(T.texts_of(batch.column("text")))
+            key = np.concatenate([word, _pair_key(before, word)])
+            key = (key & np.uint64(0xFFFF)) % np.uint64(shards) << np.uint64(48) | key >> np.uint64(16)
+            order = np.argsort(key, kind="stable")
+            key, text = key[order], np.concatenate([text, text])[order]
+            at = np.flatnonzero((np.diff(key, prepend=~key[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
+            times, key, text = np.diff(at, append=len(key)), key[at], text[at]
+            first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+            uses, key = np.diff(first, append=len(text)), key[first]
+            edge = np.searchsorted(key >> np.uint64(48), np.arange(shards + 1, dtype=np.uint64))
+            first = np.append(first, len(text))
+            for shard in np.flatnonzero(np.diff(edge)):
+                a, b = edge[shard], edge[shard + 1]
+                mine = slice(first[a], first[b])
+                row = [key[a:b].view(np.uint8).reshape(-1, 8)[:, :6], uses[a:b].astype("<u4"),
+                       text[mine].astype("<u4"), times[mine].astype("<u4")]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(shard)], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in row),
+                     pa.array([batch.column("row").to_pylist()], pa.list_(pa.int64()))],
+                    ["shard", "keys", "uses", "texts", "times", "rows"])
+
+    return source.select("row", "text").mapInArrow(
+        pack, "shard bigint, keys binary, uses binary, texts binary, times binary, rows array<bigint>")
+
+
+def _sums(packed: pa.Table, weights: pa.Table) -> pa.Table:
+    """For the texts of one shard: words and pairs, their weights, and the weights of those seen in other texts too."""
+    known = weights["key"].to_numpy().view(np.uint64) >> np.uint64(16)
+    order = np.argsort(known)
+    known = np.append(known[order], ~np.uint64(0))
+    weight, seen = (np.append(weights[c].to_numpy()[order], 0) for c in ("weight", "seen"))
+    out = [[np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)], [np.zeros(0)]]
+    for i in range(packed.num_rows):
+        raw, uses, text, times = (np.frombuffer(packed[c][i].as_py(), kind) for c, kind in
+                                  (("keys", np.uint8), ("uses", "<u4"), ("texts", "<u4"), ("times", "<u4")))
+        key = np.zeros((len(uses), 8), np.uint8)
+        key[:, :6] = raw.reshape(-1, 6)
+        key = key.view(np.uint64).ravel()
+        at = np.searchsorted(known, key)
+        at = np.repeat(np.where(known[at] == key, at, len(known) - 1), uses)
+        rows = packed["rows"][i].values.to_numpy()
+        value = weight[at] * times
+        sums = [np.bincount(text, x, len(rows)) for x in (times, value, value * (seen[at] > times))]
+        for to, x in zip(out, [rows, *sums], strict=True):
+            to.append(x[sums[0] > 0])
+    return pa.table(dict(zip(("row", "grams", "weight", "others"), map(np.concatenate, out), strict=True)))
 
 
 def filter_by_perplexity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -112,39 +161,45 @@ def filter_by_perplexity(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
     """``perplexity``, its language's ``threshold`` and ``kept`` for every row.
 
     The model and the thresholds come from all documents that ``labels`` marks
-    with ``good`` = 1. Rows in a language without trusted documents, or without
+    with ``good`` = 1; words and pairs that only the document itself has don't
+    count as known in it. Rows in a language without trusted documents, or without
     a language, use the threshold over all of them. Empty and null texts get the
     trusted text's average perplexity and are kept; so is everything if no text
     is trusted. Repeated rows stay.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(docs.sparkSession)
     marked = labels.where(F.col(good) == 1).select(F.col(key).alias("key")).distinct()
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     # A merge join at any size: trusted keys are as many as the documents, so they aren't broadcast.
-    trusted_rows = source.join(marked.hint("merge"), "key", "left_semi")
-    counts = count_grams(trusted_rows, "text").checkpoint()
-    table = kneser_ney_table(counts)
-    seen = counts.toPandas()
-    total = max(1, int(seen["count"].sum()))
-    usual = float(-(table[seen["gram"].to_numpy(np.int64)] * seen["count"]).sum() / total) if len(seen) else 0.0
-    kind = source.schema["key"].dataType.simpleString()
-    shared = spark.sparkContext.broadcast(table)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.text_slices(batches, "text"):
-            texts = T.texts_of(batch.column("text"))
-            sums = np.concatenate([[0], np.cumsum(shared.value[gram_numbers(texts)], dtype=np.float64)])
-            loss = STEADY_CHARS * usual - np.diff(sums[texts.bounds])
-            score = np.exp(loss / (STEADY_CHARS + np.diff(texts.bounds)))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("lang"), pa.array(score)],
-                                             ["key", "lang", "perplexity"])
-
-    scored = source.mapInArrow(score, f"key {kind}, lang string, perplexity double").checkpoint()
-    trusted = scored.join(marked, "key", "left_semi")
+    pairs = count_pairs(source.join(marked.hint("merge"), "key", "left_semi"), "text").checkpoint()
+    words, known, unknown = kneser_ney(pairs)
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = min(1 << 16, 1 + size // _SHARD_BYTES)
+    before = F.col("before")
+    pair = F.shiftleft(before, 21).bitwiseOR(F.shiftrightunsigned(before, 43)).bitwiseXOR(F.col("word"))
+    weights = words.select(F.col("word").alias("key"), F.log(F.col("chance") * F.col("rest") / unknown).alias("weight"),
+                           "seen").unionByName(known.select(pair.alias("key"), F.log("gain").alias("weight"),
+                                                            F.col("count").alias("seen")))
+    weights = weights.withColumn("shard", F.col("key").bitwiseAND(F.lit(0xFFFF)) % shards)
+    source = source.withColumn("row", F.xxhash64("key", "lang", "text"))
+    sums = (_packed(source, shards).groupBy("shard").cogroup(weights.groupBy("shard"))
+            .applyInArrow(_sums, "row bigint, grams double, weight double, others double")
+            .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("grams", "weight", "others"))))
+    rows = source.groupBy("row", "key", "lang").agg(F.count("*").alias("copies"))
+    # Every word comes with one pair. Copies of a row were summed up together.
+    length = F.coalesce(F.col("grams") / 2 / F.col("copies"), F.lit(0.0))
+    gained = F.coalesce(F.when(F.col("trusted"), F.col("others")).otherwise(F.col("weight")) / F.col("copies"), F.lit(0.0))
+    scored = (rows.join(sums, "row", "left").join(marked.withColumn("trusted", F.lit(True)), "key", "left")
+              .select("key", "lang", "copies", F.coalesce("trusted", F.lit(False)).alias("trusted"),
+                      length.alias("length"), (-gained - length * float(np.log(unknown))).alias("loss")).checkpoint())
+    loss, length = scored.where("trusted").agg(F.sum("loss"), F.sum("length")).first()
+    usual = loss / length if length else 0.0
+    scored = scored.withColumn("perplexity", F.exp((F.col("loss") + STEADY_WORDS * usual) / (F.col("length") + STEADY_WORDS)))
+    trusted = scored.where("trusted")
     limit = F.percentile_approx("perplexity", quantile, 100_000)
     overall = trusted.agg(limit).first()[0] or float("inf")
     by_lang = trusted.where(F.col("lang").isNotNull()).groupBy("lang").agg(limit.alias("own"))
     return (scored.join(F.broadcast(by_lang), "lang", "left")  # one row per language
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(F.col("key").alias(key), "lang", "perplexity", F.coalesce("own", F.lit(overall)).alias("threshold"))
             .withColumn("kept", F.col("perplexity") <= F.col("threshold")))

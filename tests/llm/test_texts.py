@@ -174,8 +174,25 @@ def test_perplexity_rejects_symbol_noise(spark, none):
 
 def test_kneser_ney_probabilities_add_up(spark):
     df = spark.createDataFrame([("the cat sat on the mat and the hat",)], "text string")
-    table = np.exp(perplexity.kneser_ney_table(perplexity.count_grams(df, "text"))).reshape(-1, perplexity.SIZE)
-    assert np.allclose(table.sum(1), 1, atol=1e-3)
+    words, pairs, unknown = perplexity.kneser_ney(perplexity.count_pairs(df, "text"))
+    words, gains = {r.word: r for r in words.collect()}, {(r.before, r.word): r.gain for r in pairs.collect()}
+    assert len(words) == 8 and len(gains) == 10
+    for v, first in words.items():
+        seen = sum(first.rest * r.chance * gains.get((v, w), 1) for w, r in words.items())
+        assert abs(seen + first.rest * unknown - 1) < 1e-9
+
+
+def test_perplexity_tells_word_order_and_scripts_apart(spark):
+    rng = random.Random(3)
+    lines = ["the old river ran past our house", "a quiet night fell on green hills", "河水静静流过老房子"]
+    good = [" ".join(rng.choices(lines, k=12)) for _ in range(40)]
+    mixed = [" ".join(rng.sample(t.split(), len(t.split()))) for t in good[:3]]
+    other = ["".join(rng.choices("语言模型计算概率", k=100))]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*good, *mixed, *other, good[0]])],
+                               "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id bigint, quality int")
+    got = by_id(perplexity.filter_by_perplexity(df.union(df.where("doc_id = 44")), labels, quantile=1.0))
+    assert [got[i].kept for i in range(45)] == [True] * 40 + [False] * 4 + [True]
 
 
 def test_language_and_mixing(spark, none):
