@@ -195,6 +195,16 @@ def test_perplexity_tells_word_order_and_scripts_apart(spark):
     assert [got[i].kept for i in range(45)] == [True] * 40 + [False] * 4 + [True]
 
 
+def test_perplexity_tells_capitals_apart(spark):
+    rng = random.Random(4)
+    good = [" ".join(rng.choices(["RIVER", "HOUSE", "NIGHT", "STONE"], k=30)) for _ in range(20)]
+    other = good[0].translate(str.maketrans("RIVEHOUSNGT", "QXZWKJYFPBD"))
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*good, other])], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id bigint, quality int")
+    got = by_id(perplexity.filter_by_perplexity(df, labels, quantile=1.0))
+    assert [got[i].kept for i in range(21)] == [True] * 20 + [False]
+
+
 def test_language_and_mixing(spark, none):
     rng = random.Random(5)
     words = {"en": "the and river house with stone".split(), "de": "der und fluss haus mit stein".split()}
