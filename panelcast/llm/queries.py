@@ -1,6 +1,6 @@
-"""One job per operator, over a folder with ``documents`` and ``labels`` tables.
+"""One job per operator, over a folder with ``documents``, ``labels`` and ``embeddings`` tables.
 
-Each job reads whole tables and returns one row per document. Texts, spans and
+Each job reads whole tables and returns at least one row per document or vector. Texts, spans and
 ids are condensed to counts and digests, so that two runs can be compared.
 """
 
@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from panelcast.llm.bpe_transducer import encode_texts
 from panelcast.llm.credentials import STRONG, find_secrets
 from panelcast.llm.language_id import predict_languages
+from panelcast.llm.minhash import similar_texts
 from panelcast.llm.mixing import mixing_rates
 from panelcast.llm.perplexity import filter_by_perplexity
 from panelcast.llm.rule_forest import filter_by_rules
 from panelcast.llm.simhash import near_duplicates
 from panelcast.llm.token_files import read_token_files, write_token_files
 from panelcast.llm.toxicity import score_toxicity
+from panelcast.llm.vectors import whole_vectors
+from panelcast.llm.whitening import whiten
 from panelcast.session import checkpoint_dir
 
 
@@ -102,3 +105,17 @@ def document_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return filter_by_rules(documents(spark, sf_dir), labels(spark, sf_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "anomaly")
+
+
+def document_similar_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles, and the one to keep of each."""
+    return similar_texts(documents(spark, sf_dir), words=5, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row per component."""
+    vectors = whole_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), "embedding", 64, 1_000_000)
+    found = whiten(vectors, "vec_id", "embedding", components=32)
+    return found.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").cast("bigint").alias("deviation"),
+        F.col("value").alias("whitened"), F.get("explained", F.col("at")).alias("explained"), "identity_error")
