@@ -47,20 +47,24 @@ def permuted_feature(df: DataFrame, feature: str, key: list[str], seed: int,
 
 def permutation_importance(model: PipelineModel, rows: DataFrame, label: str, key: list[str],
                            seed: int = 17, features: list[str] | None = None) -> DataFrame:
-    """Per feature: (MSE with the feature permuted - MSE) / MSE, over the given rows."""
+    """Per feature: how much r2 against ``label`` drops when the feature's values are permuted.
+
+    A feature that the model never uses scores 0; without variation in ``label`` scores are null.
+    """
     feats = features or FEATURES
     cols = list(dict.fromkeys([*key, *FEATURES, label]))
     base = rows.select(*cols).withColumn("feature_", F.lit(None).cast("string"))
     variants = [base]
     for f in feats:
         variants.append(permuted_feature(base, f, key, seed).withColumn("feature_", F.lit(f)))
-    scored = predict(model, _union(variants))
-    err = F.pow(F.col(label).cast("double") - F.col("prediction"), 2)
-    mse = scored.groupBy("feature_").agg(F.avg(err).alias("mse"))
-    ref = mse.where(F.col("feature_").isNull()).select(F.col("mse").alias("base"))
-    return (mse.where(F.col("feature_").isNotNull()).crossJoin(ref)
-            .select("feature_", F.when(F.col("base") > 0, (F.col("mse") - F.col("base")) / F.col("base"))
-                    .otherwise(F.col("mse") - F.col("base")).alias("score_")))
+    actual = F.col(label).cast("double")
+    sums = predict(model, _union(variants)).groupBy("feature_").agg(
+        F.sum(F.pow(actual - F.col("prediction"), 2)).alias("sse"), (F.var_pop(actual) * F.count("*")).alias("sst"))
+    ref = sums.where(F.col("feature_").isNull()).select(F.col("sse").alias("base"), F.col("sst").alias("total"))
+    # Sums of the same numbers in another order differ in the last digits.
+    drop = F.round((F.col("sse") - F.col("base")) / F.col("total"), 12)
+    return (sums.where(F.col("feature_").isNotNull()).crossJoin(ref)
+            .select("feature_", F.when(F.col("total") > 0, drop).alias("score_")))
 
 
 def _union(dfs: list[DataFrame]) -> DataFrame:

@@ -3,7 +3,8 @@
 The catalog is a small Parquet table with the columns of the input
 ``model_catalog``. It is copied into the store root on first use; every
 change writes a complete new version folder and then a commit marker, so a
-reader sees either the old or the new catalog. Models are saved with
+reader sees either the old or the new catalog. If two jobs change it at once, the
+slower one applies its change again to the newer version. Models are saved with
 MLlib's writer under ``artifacts/<name>``; a catalog row records which
 artifact holds its model. Catalog rows trained from the same table, family
 and options share one artifact, because MLlib training with a fixed seed
@@ -15,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,8 @@ CATALOG_SCHEMA = ("model_id bigint, model_handle string, train_table_name string
                   "task string, algorithm string, target_column string, options string, "
                   "optimization_score double, model_explanation string, created_at timestamp_ntz, "
                   "status string, artifact string")
+#: Folders of models that this process has stored.
+_STORED_HERE: set[str] = set()
 _TYPES = dict(s.split(" ", 1) for s in CATALOG_SCHEMA.split(", "))
 
 
@@ -54,67 +58,76 @@ class ModelRegistry:
         return cls(spark, store_path(spark, *parts), seed)
 
     # ---- catalog versions -------------------------------------------------------------
-    def _versions(self) -> list[int]:
+    def _newest(self) -> int:
         names = storage.list_names(self.spark, f"{self.root}/_commits")
-        return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
+        return max((int(n.split(".")[0]) for n in names if n.endswith(".json")), default=-1)
+
+    def _stored(self, version: int) -> DataFrame:
+        folder = json.loads(storage.read_text(self.spark, f"{self.root}/_commits/{version:06d}.json"))["folder"]
+        return self.spark.read.schema(CATALOG_SCHEMA).parquet(f"{self.root}/catalog/{folder}")
 
     def catalog(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            seed = self._seed if self._seed is not None else self.spark.createDataFrame([], CATALOG_SCHEMA)
-            seed = seed.select([F.col(c).cast(_TYPES[c]).alias(c) if c in seed.columns
-                                else F.lit(None).cast(_TYPES[c]).alias(c) for c in CATALOG_COLUMNS])
-            self._write_version(seed, 0)
-            versions = [0]
-        return self.spark.read.parquet(f"{self.root}/catalog/v{versions[-1]:06d}")
-
-    def _write_version(self, df: DataFrame, version: int) -> None:
-        df.select(*CATALOG_COLUMNS).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/catalog/v{version:06d}")
-        storage.write_marker(self.spark, f"{self.root}/_commits/{version:06d}.json",
-                             json.dumps({"version": version}))
-
-    def _replace(self, df: DataFrame) -> DataFrame:
-        # Materialise the new version's rows first: they are read from the current version.
-        rows = df.select(*CATALOG_COLUMNS).collect()
-        new = self.spark.createDataFrame(rows, CATALOG_SCHEMA)
-        version = (self._versions() or [0])[-1] + 1
-        self._write_version(new, version)
-        return self.catalog()
+        version = self._newest()
+        if version >= 0:
+            return self._stored(version)
+        seed = self._seed if self._seed is not None else self.spark.createDataFrame([], CATALOG_SCHEMA)
+        self._commit(seed.select([F.col(c).cast(_TYPES[c]).alias(c) if c in seed.columns
+                                  else F.lit(None).cast(_TYPES[c]).alias(c) for c in CATALOG_COLUMNS]), 0)
+        return self._stored(self._newest())
+
+    def _commit(self, rows: DataFrame, version: int) -> bool:
+        """Store a version; false if another job has stored it meanwhile."""
+        folder = f"v{version:06d}-{uuid.uuid4().hex}"
+        rows.select(*CATALOG_COLUMNS).coalesce(1).write.parquet(f"{self.root}/catalog/{folder}")
+        return storage.create_new(self.spark, f"{self.root}/_commits/{version:06d}.json", json.dumps({"folder": folder}))
+
+    def _change(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a change to the newest catalog, again if another job's change came first."""
+        self.catalog()
+        while True:
+            version = self._newest()
+            if self._commit(change(self._stored(version)), version + 1):
+                return self._stored(version + 1)
 
     def rows(self) -> list[dict]:
         return [r.asDict() for r in self.catalog().collect()]
 
-    def next_ids(self) -> tuple[int, int]:
-        stats = self.catalog().agg(F.max("model_id"), F.max("run_id")).first()
-        return int(stats[0] or 0) + 1, int(stats[1] or 0) + 1
+    def register(self, entries: list[dict]) -> list[dict]:
+        """Append catalog rows (dicts keyed by catalog column) and return them.
 
-    def register(self, entries: list[dict]) -> DataFrame:
-        """Append catalog rows (dicts keyed by catalog column)."""
+        They get the next free model ids and share the next run id.
+        """
         now = dt.datetime.now().replace(microsecond=0)
-        filled = [{**{c: None for c in CATALOG_COLUMNS}, "created_at": now, "status": "ready", **e}
-                  for e in entries]
-        extra = self.spark.createDataFrame([tuple(e[c] for c in CATALOG_COLUMNS) for e in filled],
-                                           CATALOG_SCHEMA)
-        return self._replace(self.catalog().unionByName(extra))
+        made: list[dict] = []
+
+        def append(current: DataFrame) -> DataFrame:
+            last = current.agg(F.max("model_id"), F.max("run_id")).first()
+            made[:] = [{**dict.fromkeys(CATALOG_COLUMNS), "created_at": now, "status": "ready", **e,
+                        "model_id": int(last[0] or 0) + 1 + i, "run_id": int(last[1] or 0) + 1}
+                       for i, e in enumerate(entries)]
+            return current.unionByName(self.spark.createDataFrame(
+                [tuple(e[c] for c in CATALOG_COLUMNS) for e in made], CATALOG_SCHEMA))
+
+        self._change(append)
+        return made
 
     def update(self, model_id: int, **values) -> DataFrame:
-        cat = self.catalog()
-        cols = [F.when(F.col("model_id") == model_id, F.lit(values[c]).cast(_TYPES[c]))
-                .otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in CATALOG_COLUMNS]
-        return self._replace(cat.select(*cols))
+        return self._change(lambda current: current.select(*[
+            F.when(F.col("model_id") == model_id, F.lit(values[c]).cast(_TYPES[c])).otherwise(F.col(c)).alias(c)
+            if c in values else F.col(c) for c in CATALOG_COLUMNS]))
 
     def delete_model(self, model_id: int) -> DataFrame:
-        """New catalog version without the model; its stored artifact is removed when no
-        other row uses it."""
-        cat = self.catalog()
-        gone = cat.where(F.col("model_id") == model_id).select("artifact").collect()
-        remaining = cat.where(F.col("model_id") != model_id)
-        out = self._replace(remaining)
-        still_used = {r[0] for r in out.select("artifact").distinct().collect()}
-        for r in gone:
-            if r[0] and r[0] not in still_used:
-                storage.delete(self.spark, self.artifact_path(r[0]))
+        """New catalog version without the model.
+
+        Its stored files go too if no other row uses them and this process stored
+        them; files of earlier runs stay, without a catalog row.
+        """
+        gone = [r[0] for r in self.catalog().where(F.col("model_id") == model_id).select("artifact").collect()]
+        out = self._change(lambda current: current.where(F.col("model_id") != model_id))
+        used = {r[0] for r in out.select("artifact").distinct().collect()}
+        for path in _STORED_HERE & {self.artifact_path(a) for a in gone if a and a not in used}:
+            storage.delete(self.spark, path)
+            _STORED_HERE.discard(path)
         return out
 
     # ---- artifacts -------------------------------------------------------------------
@@ -126,12 +139,26 @@ class ModelRegistry:
 
     def save_artifact(self, model: PipelineModel, artifact: str) -> None:
         model.write().overwrite().save(self.artifact_path(artifact))
+        _STORED_HERE.add(self.artifact_path(artifact))
+
+    def save_table(self, rows: DataFrame, artifact: str) -> DataFrame:
+        """Store a model that consists of rows, and return them as stored."""
+        rows.write.parquet(self.artifact_path(artifact))
+        _STORED_HERE.add(self.artifact_path(artifact))
+        return self.spark.read.parquet(self.artifact_path(artifact))
 
     def load_artifact(self, artifact: str) -> PipelineModel:
         if artifact not in self._loaded:
             self._loaded[artifact] = PipelineModel.load(self.artifact_path(artifact))
         return self._loaded[artifact]
 
+    def load_handle(self, handle: str) -> PipelineModel:
+        """The stored model that a handle names."""
+        row = self.handle_row(handle)
+        if not row or not row["artifact"]:
+            raise KeyError(f"no stored model {handle}")
+        return self.load_artifact(row["artifact"])
+
     def release(self, artifact: str | None = None) -> None:
         """Drop loaded models from memory (all of them without an argument)."""
         if artifact is None:

@@ -38,6 +38,13 @@ ALGORITHM_FAMILY = {
     "GBTRegressor": "gradient_boosted_trees",
 }
 MIN_BINS = 128
+# The settings that a search tries for each family; the first is what a plain fit uses.
+SETTINGS: dict[str, list[dict]] = {
+    "linear_regression": [{}],
+    "decision_tree": [{"maxDepth": 8}, {"maxDepth": 12}],
+    "random_forest": [{"maxDepth": 8}, {"maxDepth": 11}],
+    "gradient_boosted_trees": [{"maxIter": 20, "maxDepth": 5}, {"maxIter": 12, "maxDepth": 7}],
+}
 
 
 def family_of(algorithm: str) -> str:
@@ -86,10 +93,12 @@ def pipeline(family: str, label: str = TARGET, seed: int = 17,
 
 
 def fit(train: DataFrame, family: str, label: str = TARGET, seed: int = 17,
-        features: list[str] | None = None) -> PipelineModel:
+        features: list[str] | None = None, setting: dict | None = None) -> PipelineModel:
+    """Train one family on ``features``; ``setting`` overrides the estimator's parameters."""
     feats = features or FEATURES
     rows = train.select(*feats, F.col(label).cast("double").alias(label))
     plan = pipeline(family, label, seed, feats)
+    plan.getStages()[-1].setParams(**(setting or {}))
     first, *rest = plan.getStages()
     if family != "linear_regression" and isinstance(first, StringIndexer):
         # A tree needs at least as many bins as its largest category feature has values.

@@ -27,8 +27,8 @@ def current_versions(reports: DataFrame) -> DataFrame:
     return latest_version(reports, "id", newest_first()).select(*EXPORT_NAMES)
 
 
-def current_reports_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_versions(read_reports(spark, data_dir))
+def current_reports_of(spark: SparkSession, data_dir: str, table: str = "incident_reports") -> DataFrame:
+    return current_versions(read_reports(spark, data_dir, table))
 
 
 def with_event_time(df: DataFrame, text_col: str = "date") -> DataFrame:
@@ -48,18 +48,22 @@ class PanelInputs:
     config: P.PanelConfig
 
 
-def panel_inputs(spark: SparkSession, data_dir: str,
-                 config: P.PanelConfig = DEFAULT) -> PanelInputs:
+def panel_inputs(spark: SparkSession, data_dir: str, config: P.PanelConfig = DEFAULT,
+                 table: str = "incident_reports") -> PanelInputs:
+    """The panel inputs of the current reports in ``table``."""
+    return inputs_of(current_reports_of(spark, data_dir, table), config)
+
+
+def inputs_of(current: DataFrame, config: P.PanelConfig = DEFAULT) -> PanelInputs:
     """Aggregate current reports once into a checkpointed daily cube, then derive the dims.
 
     The cube is the single pass over report rows for everything count-based
     in the panel; checkpointing it cuts the lineage so the several branches
     that read it never re-run the scan and the version shuffle.
     """
-    current = with_event_time(current_reports_of(spark, data_dir).select(
-        "id", "date", "ward", "primary_type"))
-    cube = P.daily_cube(current, "Date", "ward", "primary_type")
-    checkpoint_dir(spark)
+    timed = with_event_time(current.select("id", "date", "ward", "primary_type"))
+    cube = P.daily_cube(timed, "Date", "ward", "primary_type")
+    checkpoint_dir(current.sparkSession)
     cube = cube.checkpoint(eager=True)
     top = P.top_categories(cube, "Primary_Type", config.top_k)
     wards = P.ranked_regions(cube, "Ward")
@@ -68,12 +72,12 @@ def panel_inputs(spark: SparkSession, data_dir: str,
 
 
 def cleaned_reports(spark: SparkSession, data_dir: str, inputs: PanelInputs | None = None,
-                    config: P.PanelConfig = DEFAULT) -> DataFrame:
+                    config: P.PanelConfig = DEFAULT, table: str = "incident_reports") -> DataFrame:
     """Current reports of valid wards and top types inside the window, with time fields."""
     from panelcast.functions.calendar import week_label, yearweek
 
-    inputs = inputs or panel_inputs(spark, data_dir, config)
-    cur = with_event_time(current_reports_of(spark, data_dir).select(
+    inputs = inputs or panel_inputs(spark, data_dir, config, table)
+    cur = with_event_time(current_reports_of(spark, data_dir, table).select(
         "id", "date", "ward", "primary_type", "latitude", "longitude"))
     kept = (cur.where((F.col("Date") >= F.lit(config.start).cast("date"))
                       & (F.col("Date") < F.lit(config.end).cast("date"))

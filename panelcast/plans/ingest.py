@@ -64,12 +64,12 @@ def infer_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     v = F.col("v")
     filled = v.isNotNull() & (v != "")
     is_int = v.rlike(r"^-?[0-9]+$")
-    is_dec = v.rlike(r"^-?[0-9]+\.[0-9]+$")
+    is_dec = v.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
 
     def fits(cond):
         return F.bool_and(F.when(filled, F.coalesce(cond, F.lit(False))).otherwise(F.lit(True)))
 
-    digits = F.length(F.regexp_replace(v, r"[^0-9]", ""))
+    before = F.length(F.regexp_extract(v, r"^-?([0-9]+)", 1))
     after = F.length(F.regexp_extract(v, r"\.([0-9]+)$", 1))
     prof = fields.groupBy("pos").agg(
         F.count_if(~filled).alias("n_empty"),
@@ -79,11 +79,12 @@ def infer_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         fits(is_int & F.expr("try_cast(v AS int)").isNotNull()).alias("f_int"),
         fits(is_int & F.expr("try_cast(v AS bigint)").isNotNull()).alias("f_big"),
         fits(is_dec).alias("f_dec"),
-        F.max(F.when(filled & is_dec, digits)).alias("dec_precision"),
+        F.max(F.when(filled & is_dec, before)).alias("dec_before"),
         F.max(F.when(filled & is_dec, after)).alias("dec_scale"))
     some = F.col("n_filled") > 0
+    precision = F.col("dec_before") + F.col("dec_scale")
     inferred = (F.when(some & F.col("f_small"), "smallint").when(some & F.col("f_int"), "int")
-                .when(some & F.col("f_big"), "bigint").when(some & F.col("f_dec"), "decimal")
+                .when(some & F.col("f_big"), "bigint").when(some & F.col("f_dec") & (precision <= 38), "decimal")
                 .otherwise("string"))
     is_decimal = inferred == "decimal"
     return (header.join(prof, "pos", "left").select(
@@ -91,7 +92,7 @@ def infer_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         F.replace(F.col("name"), F.lit(" "), F.lit("_")).alias("column_name"),
         inferred.alias("inferred_type"),
         F.coalesce(F.col("max_length"), F.lit(0)).cast("int").alias("max_length"),
-        F.when(is_decimal, F.col("dec_precision")).cast("int").alias("precision"),
+        F.when(is_decimal, precision).cast("int").alias("precision"),
         F.when(is_decimal, F.col("dec_scale")).cast("int").alias("scale"),
         F.coalesce(F.col("n_empty"), F.lit(0)).cast("long").alias("n_empty"),
         (F.coalesce(F.col("n_empty"), F.lit(0)) > 0).alias("nullable")))

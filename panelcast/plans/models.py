@@ -18,10 +18,10 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.random import seeded_uniform
 from panelcast.models import explain as X
 from panelcast.models import regression as R
 from panelcast.models.registry import ModelRegistry
+from panelcast.models.search import METRICS, Options, search
 from panelcast.operators.metrics import regression_scores
 from panelcast.operators.partitioning import spread
 from panelcast.plans.catalog import unpacked_requests
@@ -33,8 +33,7 @@ from panelcast.sources import storage
 KEY = ["Ward", "Primary_Type", "Date"]
 # The panel's size is bounded, and a tree fit is hundreds of short passes over it: few partitions do.
 TRAINING_PARTITIONS = 8
-MODEL_VERSION = "m3"
-SEARCH_FAMILIES = ["decision_tree", "gradient_boosted_trees", "random_forest"]
+MODEL_VERSION = "m4"
 PANEL_COLUMNS = ["ID", "Date", "Year", "Week", "Ward", "Primary_Type", "N_change", "N_current", "N_next"]
 
 
@@ -82,14 +81,6 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
                       "N_change", "N_current")
 
 
-def _options(exclude_models: list[str] | None = None) -> str:
-    opts = {"task": "regression", "optimization_metric": "neg_mean_squared_error",
-            "exclude_column_list": ["ID", "Date", "N_next"]}
-    if exclude_models:
-        opts["exclude_model_list"] = exclude_models
-    return json.dumps(opts)
-
-
 def train_regression_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares linear model of N_next_noisy, saved under a new handle and catalogued."""
     reg = ModelRegistry.for_data(spark, data_dir)
@@ -101,10 +92,9 @@ def train_regression_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     tr = train.agg(F.count(F.lit(1)).alias("n"),
                    (-F.avg(F.pow(F.col("N_next_noisy") - F.col("prediction"), 2))).alias("mse")).first()
     v = regression_scores(valid, "N_next", "prediction").first()
-    model_id, run_id = reg.next_ids()
-    reg.register([{"model_id": model_id, "model_handle": handle, "train_table_name": "panel.train",
-                   "run_id": run_id, "task": "regression", "algorithm": "linear_regression",
-                   "target_column": "N_next_noisy", "options": _options(),
+    reg.register([{"model_handle": handle, "train_table_name": "panel.train",
+                   "task": "regression", "algorithm": "linear_regression",
+                   "target_column": R.TARGET, "options": Options().as_json(R.FEATURES),
                    "optimization_score": float(tr["mse"]), "artifact": artifact}])
     return spark.createDataFrame(
         [(handle, "linear_regression", int(tr["n"]), float(tr["mse"]),
@@ -112,38 +102,6 @@ def train_regression_linear(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_handle string, algorithm string, n_train_rows bigint, train_neg_mse double, valid_r2 double")
 
 
-def cross_validated_scores(train: DataFrame, families: list[str], folds: int = 3,
-                           seed: int = 17, parallel: int = 4) -> list[tuple[str, float]]:
-    """Negative MSE of each family on held-out folds fixed by a hash of the row key.
-
-    The family-by-fold fits are independent Spark jobs; they are submitted
-    from a few threads so that one fit's small stages overlap another's.
-    Every fit is seeded, so the scores do not depend on the concurrency.
-    """
-    fold = F.floor(seeded_uniform(seed, "fold", *KEY) * folds).cast("int")
-    data = train.withColumn("_fold", fold).cache()
-    data.count()
-
-    def held_out_sse(task):
-        fam, k = task
-        model = R.fit(data.where(F.col("_fold") != k), fam)
-        held = R.predict(model, data.where(F.col("_fold") == k))
-        s = held.agg(F.sum(F.pow(F.col("N_next_noisy") - F.col("prediction"), 2)).alias("sse"),
-                     F.count(F.lit(1)).alias("n")).first()
-        return fam, float(s["sse"] or 0.0), int(s["n"])
-
-    tasks = [(fam, k) for fam in families for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        results = list(pool.map(held_out_sse, tasks))
-    data.unpersist()
-    out = []
-    for fam in families:
-        sse = sum(r[1] for r in results if r[0] == fam)
-        n = sum(r[2] for r in results if r[0] == fam)
-        out.append((fam, -sse / n if n else float("nan")))
-    return out
-
-
 def ensure_family_models(spark: SparkSession, data_dir: str, families: list[str],
                          reg: ModelRegistry | None = None, parallel: int = 4) -> ModelRegistry:
     """Train and store every missing family model, several at a time."""
@@ -157,59 +115,87 @@ def ensure_family_models(spark: SparkSession, data_dir: str, families: list[str]
 
 
 def _search_result(spark: SparkSession, data_dir: str, anew: bool = False) -> tuple[ModelRegistry, DataFrame]:
-    """The newest search's trial report; the search runs if there is none yet, or ``anew``."""
+    """The newest search's trials, one row per family and fold; the search runs if there is none yet, or ``anew``."""
     reg = ModelRegistry.for_data(spark, data_dir)
     runs = f"{reg.root}/runs/search-{MODEL_VERSION}"
     done = [n for n in storage.list_names(spark, runs) if storage.exists(spark, f"{runs}/{n}/_SUCCESS")]
     report = f"{runs}/{max(done, key=int)}" if done else ""
     if anew or not done:
-        scores = cross_validated_scores(split_rows(spark, data_dir, "train"), SEARCH_FAMILIES)
-        best = sorted(scores, key=lambda s: (-s[1], s[0]))[0][0]
+        options = Options(deny=["linear_regression"])
+        found = search(split_rows(spark, data_dir, "train"), KEY, options)
         artifact = f"model-{reg.new_handle()}"
-        reg.save_artifact(R.fit(split_rows(spark, data_dir, "train"), best), artifact)
-        model_id, run_id = reg.next_ids()
-        report = f"{runs}/{run_id}"
-        entries, rows = [], []
-        for i, (fam, score) in enumerate(sorted(scores)):
-            handle = reg.new_handle()
-            entries.append({"model_id": model_id + i, "model_handle": handle,
-                            "train_table_name": "panel.train", "run_id": run_id,
-                            "task": "regression", "algorithm": fam, "target_column": "N_next_noisy",
-                            "options": _options(["linear_regression"]), "optimization_score": score,
-                            "status": "ready" if fam == best else "deleted",
-                            "artifact": artifact if fam == best else None})
-            rows.append((run_id, fam, score, fam == best, handle, model_id + i, artifact if fam == best else None))
-        reg.register(entries)
-        spark.createDataFrame(rows, "run_id bigint, algorithm string, cv_neg_mse double, selected boolean, "
-                                    "model_handle string, model_id bigint, artifact string"
-                              ).coalesce(1).write.mode("overwrite").parquet(report)
+        reg.save_artifact(found.model, artifact)
+        chosen = lambda family: family == found.algorithm
+        made = reg.register([{
+            "model_handle": reg.new_handle(), "train_table_name": "panel.train", "task": "regression",
+            "algorithm": family, "target_column": R.TARGET, "options": options.as_json(found.features),
+            "optimization_score": score, "status": "ready" if chosen(family) else "deleted",
+            "artifact": artifact if chosen(family) else None} for family, score in found.scores().items()])
+        of = {m["algorithm"]: m for m in made}
+        report = f"{runs}/{made[0]['run_id']}"
+        spark.createDataFrame(
+            [(of[f]["run_id"], f, fold, n, score, of[f]["optimization_score"], chosen(f), of[f]["model_handle"],
+              of[f]["model_id"], of[f]["artifact"], found.features) for f, fold, n, score in found.trials],
+            "run_id bigint, algorithm string, fold int, n_rows bigint, neg_mse double, cv_neg_mse double, selected boolean, "
+            "model_handle string, model_id bigint, artifact string, features array<string>",
+        ).coalesce(1).write.mode("overwrite").parquet(report)
     return reg, spark.read.parquet(report)
 
 
 def selected_model(spark: SparkSession, data_dir: str):
-    """(registry, selected trial row) of the model search."""
+    """(registry, a trial row of the selected model) of the model search."""
     reg, report = _search_result(spark, data_dir)
     return reg, report.where("selected").first()
 
 
 def train_regression_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search tree families by 3-fold cross-validated MSE; keep and catalogue the best."""
+    """Search tree families and their settings by 3-fold cross-validated MSE; keep and catalogue the best."""
     _, report = _search_result(spark, data_dir, anew=True)
-    return report.select("run_id", "algorithm", "cv_neg_mse", "selected")
+    return report.select("run_id", "algorithm", "cv_neg_mse", "selected").distinct()
 
 
-def select_features(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Importance share of each candidate feature in the selected tree model; kept when above 1%.
+def model_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every family's score on every fold of the newest search, with their mean and sample standard deviation."""
+    _, report = _search_result(spark, data_dir)
+    spread_of = report.groupBy("algorithm").agg(F.stddev_samp("neg_mse").alias("cv_std"))
+    return report.join(F.broadcast(spread_of), "algorithm").select(
+        "run_id", "algorithm", "fold", "n_rows", "neg_mse", "cv_neg_mse", "cv_std", "selected")
 
-    A feature kept by no split carries no information for the model.
-    """
+
+OPTION_SETS = {
+    "swift": Options(allow=["linear_regression"], scored_folds=1),
+    "search": Options(deny=["linear_regression"], scored_folds=1),
+    "lean": Options(deny=["linear_regression"], exclude=["N_change"], metric="neg_mean_absolute_error", scored_folds=1),
+}
+
+
+def train_with_options(spark: SparkSession, data_dir: str, option_sets: dict[str, Options] = OPTION_SETS) -> DataFrame:
+    """One model per set of options, stored under its own handle and scored on the validation rows from there."""
+    reg = ModelRegistry.for_data(spark, data_dir)
+    train = split_rows(spark, data_dir, "train")
+    valid = split_rows(spark, data_dir, "valid")
+    rows = []
+    for name, options in option_sets.items():
+        found, handle = search(train, KEY, options), reg.new_handle()
+        reg.save_artifact(found.model, f"model-{handle}")
+        reg.register([{"model_handle": handle, "train_table_name": "panel.train", "task": "regression",
+                       "algorithm": found.algorithm, "target_column": R.TARGET,
+                       "options": options.as_json(found.features), "artifact": f"model-{handle}",
+                       "optimization_score": found.scores()[found.algorithm]}])
+        scored = R.predict(reg.load_handle(handle), valid)
+        score = scored.agg(METRICS[options.metric](F.col("N_next") - F.col("prediction"))).first()[0]
+        rows.append((name, handle, found.algorithm, options.metric, sorted(found.features), score))
+    return spark.createDataFrame(rows, "option_set string, model_handle string, algorithm string, metric string, "
+                                       "selected_columns array<string>, valid_score double")
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which candidate features the stored model uses, and their share in its splits (0 for those left out)."""
     reg, sel = selected_model(spark, data_dir)
-    model = reg.load_artifact(sel["artifact"])
-    imp = model.stages[-1].featureImportances.toArray()
-    assembled = model.stages[-2].getInputCols()
-    rows = [(f, float(imp[i]), bool(imp[i] >= min_share)) for i, f in
-            enumerate(c.replace("_idx", "") for c in assembled)]
-    return spark.createDataFrame(rows, "feature_ string, importance double, kept boolean")
+    *_, assembler, trees = reg.load_artifact(sel["artifact"]).stages
+    share = dict(zip((c.removesuffix("_idx") for c in assembler.getInputCols()), trees.featureImportances.toArray()))
+    return spark.createDataFrame([(f, float(share.get(f, 0)), f in sel["features"]) for f in R.FEATURES],
+                                 "feature_ string, importance double, kept boolean")
 
 
 def predict_test_and_valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,10 +226,9 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     handle = reg.new_handle()
     artifact = f"reload-{handle}"
     reg.save_artifact(in_memory, artifact)
-    model_id, run_id = reg.next_ids()
-    reg.register([{"model_id": model_id, "model_handle": handle, "train_table_name": "panel.train",
-                   "run_id": run_id, "task": "regression", "algorithm": sel["algorithm"],
-                   "target_column": "N_next_noisy", "options": _options(), "artifact": artifact}])
+    reg.register([{"model_handle": handle, "train_table_name": "panel.train",
+                   "task": "regression", "algorithm": sel["algorithm"],
+                   "target_column": R.TARGET, "options": Options().as_json(R.FEATURES), "artifact": artifact}])
     before = R.predict(in_memory, valid, "prediction_before").select(*KEY, "prediction_before")
     before = save_table(spark, before, "predictions_before_reload")
     reg.release()
@@ -253,7 +238,7 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relative MSE increase on test rows when each feature is permuted; stored with the model."""
+    """How much r2 on the test rows drops when each feature is permuted; stored with the model."""
     reg, sel = selected_model(spark, data_dir)
     model = reg.load_artifact(sel["artifact"])
     scores = X.permutation_importance(model, split_rows(spark, data_dir, "test"), "N_next", KEY)
@@ -290,7 +275,21 @@ def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
-    """Status and prediction for unpacked requests (one row per request).
+    """Status and prediction for unpacked requests (one row per request)."""
+    reg, labelled, artifacts = _with_models(spark, data_dir, requests)
+    scorable = F.col("_model") != NO_MODEL
+    out = labelled.where(~scorable).withColumn("prediction", F.lit(None).cast("double"))
+    for artifact in artifacts:
+        out = out.unionByName(R.predict(reg.load_artifact(artifact), labelled.where(F.col("_model") == artifact)))
+    extra = [c for c in ("received_at",) if c in requests.columns]
+    return out.select("request_id", "model_handle", *extra, "status", "prediction")
+
+
+NO_MODEL = "none"
+
+
+def _with_models(spark: SparkSession, data_dir: str, requests: DataFrame) -> tuple[ModelRegistry, DataFrame, list[str]]:
+    """Requests with their ``status`` and stored ``_model``, in one part per model, so that each is read once.
 
     A request is scored with the stored model of its handle. Catalogued models
     that came without stored files are replaced by one of the nearest family,
@@ -307,14 +306,30 @@ def score_requests(spark: SparkSession, data_dir: str, requests: DataFrame) -> D
     model_of = own | {h: family_model(spark, data_dir, f, reg)[1] for h, f in family.items()}
     models = spark.createDataFrame(list(model_of.items()), "model_handle string, _model string")
     known = ready.select("model_handle", F.lit(True).alias("_known"))
+    status = (F.when(~F.col("complete"), F.lit("incomplete"))
+              .when(F.col("_known").isNull(), F.lit("unknown_model")).otherwise(F.lit("ok")))
     labelled = (requests.join(F.broadcast(known), "model_handle", "left")
-                .join(F.broadcast(models), "model_handle", "left")
-                .withColumn("status", F.when(~F.col("complete"), F.lit("incomplete"))
-                            .when(F.col("_known").isNull(), F.lit("unknown_model")).otherwise(F.lit("ok"))))
-    scorable = (F.col("status") == "ok") & F.col("_model").isNotNull()
-    out = labelled.where(~scorable).withColumn("prediction", F.lit(None).cast("double"))
-    for artifact in sorted(set(model_of.values())):
-        subset = labelled.where(scorable & (F.col("_model") == artifact))
-        out = out.unionByName(R.predict(reg.load_artifact(artifact), subset))
-    extra = [c for c in ("received_at",) if c in requests.columns]
-    return out.select("request_id", "model_handle", *extra, "status", "prediction")
+                .join(F.broadcast(models), "model_handle", "left").withColumn("status", status)
+                .withColumn("_model", F.when(F.col("status") == "ok", F.coalesce("_model", F.lit(NO_MODEL)))
+                            .otherwise(F.lit(NO_MODEL))).drop("_known"))
+    return reg, save_table(spark, labelled, "labelled_requests", partition_by=["_model"]), sorted(set(model_of.values()))
+
+
+def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-feature attributions of every scorable request's prediction, by the model that its handle names.
+
+    Equal records for one model are explained once, so they get equal attributions.
+    """
+    reg, labelled, artifacts = _with_models(spark, data_dir, unpacked_requests(spark, data_dir))
+    background = X.background_sample(split_rows(spark, data_dir, "train"), KEY)
+    parts = []
+    for artifact in artifacts:
+        rows = labelled.where(F.col("_model") == artifact)
+        found = X.attributions(reg.load_artifact(artifact), rows.select(*R.FEATURES).distinct(), R.FEATURES, background)
+        parts.append(rows.select("request_id", "model_handle", *R.FEATURES).join(found, R.FEATURES))
+    out = parts[0] if parts else spark.createDataFrame(
+        [], "request_id bigint, model_handle string, feature_ string, attribution double, prediction double")
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    # A mean of equal predictions can differ from them in the last digit.
+    return out.select("request_id", "model_handle", "feature_", F.round("attribution", 12).alias("attribution"), "prediction")

@@ -59,9 +59,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_reports(spark: SparkSession, data_dir: str, table: str = "incident_reports") -> DataFrame:
     """The export under its declared schema (a no-op cast when the file agrees)."""
-    raw = read_table(spark, data_dir, "incident_reports")
+    raw = read_table(spark, data_dir, table)
     return raw.select([F.col(n).cast(t).alias(n) for n, _, t in REPORT_COLUMNS])
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +41,27 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file unless the path exists; whether this call made it.
+
+    The file appears with its whole text, and of several jobs that try at once only
+    one succeeds. This needs a file system that renames in one step, as HDFS does.
+    """
+    part = f"{path}.{uuid.uuid4().hex}.part"
+    write_marker(spark, part, text)
+    fs, source = _fs(spark, part)
+    try:
+        if fs.getScheme() != "file":
+            return not exists(spark, path) and bool(fs.rename(source, _fs(spark, path)[1]))
+        local = [str(_fs(spark, p)[1].toUri().getPath()) for p in (part, path)]
+        os.link(*local)  # a local rename would replace the other job's file
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        fs.delete(source, False)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
@@ -49,7 +73,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def delete(spark: SparkSession, path: str) -> None:
-    """Remove a path this library created in the same run (used for models it stored)."""
+    """Remove a path; callers pass only what they made in the same run."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)

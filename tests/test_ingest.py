@@ -87,3 +87,16 @@ def test_very_long_quoted_field_parses(spark):
             '111,1,7,5,06,1,2,2016,01/03/2016 01:00:00 AM,41.8,-87.6,"(41.8, -87.6)"')
     row = parse_drop_lines(spark.createDataFrame([(line,)], "line string")).first()
     assert row.n_fields == 22 and row.bad_reasons == [] and len(row.Block) == 7 * 110_000
+
+
+def test_types_are_inferred_from_all_of_a_columns_fields(spark, tmp_path):
+    from panelcast.plans.ingest import infer_report_schema
+
+    # Made-up drop lines for the test: decimals with and without a point, 39 digits, and a number too large for bigint.
+    lines = ["A b,B,C,D,E", "1.5,99999999999999999999,1.5,7,", "3," + "9" * 18 + "," + "1" * 38 + ",-32769,", "-22.25,1,1,x1,"]
+    rows = [("f.csv", i + 1, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(f"{tmp_path}/report_updates.parquet")
+    got = {r.position: r for r in infer_report_schema(spark, str(tmp_path)).collect()}
+    found = [(got[i].column_name, got[i].inferred_type, got[i].precision, got[i].scale, got[i].n_empty) for i in range(1, 6)]
+    assert found == [("A_b", "decimal", 4, 2, 0), ("B", "decimal", 20, 0, 0), ("C", "string", None, None, 0),
+                     ("D", "string", None, None, 0), ("E", "string", None, None, 3)]
