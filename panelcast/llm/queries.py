@@ -19,6 +19,7 @@ from panelcast.llm.minhash import similar_texts
 from panelcast.llm.mixing import mixing_rates
 from panelcast.llm.perplexity import filter_by_perplexity
 from panelcast.llm.rule_forest import filter_by_rules
+from panelcast.llm.sampling import labelled_sample
 from panelcast.llm.simhash import near_duplicates
 from panelcast.llm.token_files import read_token_files, write_token_files
 from panelcast.llm.toxicity import score_toxicity
@@ -72,8 +73,9 @@ def document_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document; a fifth is held out from training."""
     docs = documents(spark, sf_dir)
-    marked = docs.where(_fold(5) != 0).select("doc_id", "text").join(
-        labels(spark, sf_dir).where(_fold(5) != 0).select("doc_id", "toxic"), "doc_id")
+    # The texts to learn from are chosen by their labels alone: about as many of each label as the network uses.
+    chosen = labelled_sample(labels(spark, sf_dir).where(_fold(5) != 0), "doc_id", "toxic", per_label=1500)
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
     found = score_toxicity(docs, marked)
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 

@@ -4,7 +4,8 @@ A word enters the network as the sum of a word embedding (only words seen in
 several training texts have one) and the average embedding of its character
 trigrams; long runs without a space enter in several pieces. Gated recurrent units read each window in both directions, attention
 pools their states, and a linear unit scores the window. A text's score is that
-of its strongest window. Everything is trained here with NumPy.
+of its strongest window: windows start at every eighth word, and at every word around
+the strongest of those. Everything is trained here with NumPy.
 """
 
 from __future__ import annotations
@@ -74,6 +75,17 @@ def _windows(texts: T.Texts, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.where(at < first[text + 1][:, None], at, -1), text
 
 
+def _closer_windows(at: np.ndarray, text: np.ndarray, scores: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All full windows that start between the best of a text's ``at`` and those beside it, and their text."""
+    first = np.searchsorted(owner, np.arange(owner[-1] + 2))
+    order = np.lexsort((-scores, text))
+    best = order[np.flatnonzero(np.diff(text[order], prepend=-1))]
+    start = at[best, 0][:, None] + np.r_[1 - STRIDE:0, 1:STRIDE]
+    own = np.broadcast_to(text[best][:, None], start.shape)
+    inside = (start >= first[own]) & (start + WINDOW <= first[own + 1])
+    return start[inside][:, None] + np.arange(WINDOW), own[inside]
+
+
 class WindowNetwork:
     """Weights of the network, its training and its scores."""
 
@@ -261,11 +273,16 @@ class WindowNetwork:
             x = self._embed(known, gram, size)
             gates = {s: x @ self.w[f"x{s}"] + self.w[f"c{s}"] for s in "fb"}
             at, owner = _windows(folded, spans.text)
-            for a in range(0, len(at), 4096):
-                some = at[a:a + 4096]
-                np.maximum.at(best, owner[a:a + 4096], self._score(gates, np.where(some >= 0, word[some], -1)))
+            scores = self._in_parts(gates, word, at)
+            np.maximum.at(best, owner, scores)
+            at, owner = _closer_windows(at, owner, scores, spans.text)
+            np.maximum.at(best, owner, self._in_parts(gates, word, at))
         return best
 
+    def _in_parts(self, gates: dict[str, np.ndarray], word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        parts = [at[a:a + 4096] for a in range(0, len(at), 4096)]
+        return np.concatenate([np.zeros(0), *(self._score(gates, np.where(p >= 0, word[p], -1)) for p in parts)])
+
     def probabilities(self, texts: T.Texts) -> np.ndarray:
         return _sigmoid(self.scale * self.strongest(texts) + self.shift)
 
