@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -149,3 +150,40 @@ def shapley_values(model: PipelineModel, rows: DataFrame, key: list[str],
            .agg(F.sum(F.col("v") * F.col("weight")).alias("shap_value"))
            .select(*k, F.element_at(names, F.col("j") + 1).alias("feature_"), "shap_value"))
     return _restore(out, key)
+
+
+def sampled_shapley_values(model: PipelineModel, rows: DataFrame, key: list[str], background: DataFrame,
+                           features: list[str], orders_per_row: int = 2, seed: int = 17) -> DataFrame:
+    """Shapley values for any number of ``features``, estimated from random feature orders, with their ``shap_error``.
+
+    In one order, features switch one by one from a background row's value to the
+    explained row's, and each gets the change in the prediction. Every background row
+    serves ``orders_per_row`` orders, half of them the reverse of the others, so a
+    row costs orders x (features + 1) predictions instead of 2^features.
+    ``shap_error`` is the standard error over the orders; a linear model's values are exact.
+    """
+    spark, random = rows.sparkSession, np.random.default_rng(seed)
+    count = background.count()
+    chosen = []
+    for i in range(count * orders_per_row):
+        back = chosen and i // count % 2
+        chosen.append((i % count, i, chosen[i - count][2][::-1] if back else random.permutation(len(features)).tolist()))
+    orders = spark.createDataFrame(chosen, "_b int, _order int, _turns array<int>")
+    numbered = background.select(*features, (F.row_number().over(Window.orderBy(*features)) - 1).alias("_b"))
+    others = numbered.join(orders, "_b").select("_order", "_turns", *[F.col(f).alias(f"b_{f}") for f in features])
+    k = _keys(key)
+    own = spread(rows, *key).select(*[F.col(c).alias(a) for c, a in zip(key, k)], *[F.col(f).alias(f"x_{f}") for f in features])
+    # As many orders as background rows times a constant, so this stays small enough to send everywhere.
+    steps = own.crossJoin(F.broadcast(others)).withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(len(features)))))
+    switched = F.slice("_turns", F.lit(1), F.col("_step"))
+    mixed = steps.select(*k, "_order", "_turns", "_step", *[
+        F.when(F.array_contains(switched, j), F.col(f"x_{f}")).otherwise(F.col(f"b_{f}")).alias(f)
+        for j, f in enumerate(features)])
+    change = F.array(F.struct(F.get("_turns", F.col("_step") - 1).alias("j"), F.col("prediction").alias("v")),
+                     F.struct(F.get("_turns", F.col("_step")).alias("j"), (-F.col("prediction")).alias("v")))
+    changes = predict(model, mixed).select(*k, "_order", F.explode(change).alias("c")).where("c.j IS NOT NULL")
+    each = changes.groupBy(*k, "_order", "c.j").agg(F.sum("c.v").alias("v"))
+    names = F.array(*map(F.lit, features))
+    return _restore(each.groupBy(*k, "j").agg(F.avg("v").alias("shap_value"), (
+        F.stddev_samp("v") / F.sqrt(F.count("*"))).alias("shap_error")).select(
+            *k, F.get(names, F.col("j")).alias("feature_"), "shap_value", "shap_error"), key)

@@ -12,7 +12,8 @@ from panelcast.functions.calendar import parse_report_time
 from panelcast.operators import panel as P
 from panelcast.operators.versions import latest_version
 from panelcast.session import checkpoint_dir, store_path
-from panelcast.sources.reports import EXPORT_NAMES, read_reports
+from panelcast.sources import storage
+from panelcast.sources.reports import EXPORT_NAMES, REPORT_COLUMNS, read_reports
 
 DEFAULT = P.PanelConfig()
 
@@ -37,6 +38,29 @@ def with_event_time(df: DataFrame, text_col: str = "date") -> DataFrame:
     return df.withColumn("Timestamp", ts).withColumn("Date", F.to_date("Timestamp"))
 
 
+EVENT_COLUMNS = ["id", "ward", "primary_type", "latitude", "longitude"]
+
+
+def current_events(spark: SparkSession, data_dir: str, table: str = "incident_reports") -> DataFrame:
+    """Current reports with parsed times, stored once per version of ``table``, in one part per ``event_year``.
+
+    Everything about the panel reads these rows, so the table is shuffled by id and
+    its times are parsed once, and filters on ``event_year`` skip whole files.
+    """
+    tag = storage.fingerprint(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+    marker = store_path(spark, "cache", tag, "current_events.json")
+    if not storage.exists(spark, marker):
+        folder = store_path(spark, "cache", tag, f"current_events-{uuid.uuid4().hex}")
+        events = with_event_time(current_reports_of(spark, data_dir, table).select("date", *EVENT_COLUMNS))
+        (events.select(*EVENT_COLUMNS, "Timestamp", F.col("Date").alias("event_date"), F.year("Date").alias("event_year"))
+         .write.partitionBy("event_year").parquet(folder))
+        storage.create_new(spark, marker, folder)  # of several jobs at once, the first one's folder is used
+    schema = ", ".join([*(f"{n} {t}" for n, _, t in REPORT_COLUMNS if n in EVENT_COLUMNS),
+                        "Timestamp timestamp_ntz, event_date date, event_year int"])
+    stored = spark.read.schema(schema).parquet(storage.read_text(spark, marker))
+    return stored.withColumnRenamed("event_date", "Date")
+
+
 @dataclass
 class PanelInputs:
     """The daily cube and the three panel dimensions derived from it."""
@@ -51,19 +75,18 @@ class PanelInputs:
 def panel_inputs(spark: SparkSession, data_dir: str, config: P.PanelConfig = DEFAULT,
                  table: str = "incident_reports") -> PanelInputs:
     """The panel inputs of the current reports in ``table``."""
-    return inputs_of(current_reports_of(spark, data_dir, table), config)
+    return inputs_of(current_events(spark, data_dir, table), config)
 
 
-def inputs_of(current: DataFrame, config: P.PanelConfig = DEFAULT) -> PanelInputs:
-    """Aggregate current reports once into a checkpointed daily cube, then derive the dims.
+def inputs_of(events: DataFrame, config: P.PanelConfig = DEFAULT) -> PanelInputs:
+    """Aggregate reports with a parsed ``Date`` once into a checkpointed daily cube, then derive the dims.
 
     The cube is the single pass over report rows for everything count-based
     in the panel; checkpointing it cuts the lineage so the several branches
     that read it never re-run the scan and the version shuffle.
     """
-    timed = with_event_time(current.select("id", "date", "ward", "primary_type"))
-    cube = P.daily_cube(timed, "Date", "ward", "primary_type")
-    checkpoint_dir(current.sparkSession)
+    cube = P.daily_cube(events, "Date", "ward", "primary_type")
+    checkpoint_dir(events.sparkSession)
     cube = cube.checkpoint(eager=True)
     top = P.top_categories(cube, "Primary_Type", config.top_k)
     wards = P.ranked_regions(cube, "Ward")
@@ -77,9 +100,8 @@ def cleaned_reports(spark: SparkSession, data_dir: str, inputs: PanelInputs | No
     from panelcast.functions.calendar import week_label, yearweek
 
     inputs = inputs or panel_inputs(spark, data_dir, config, table)
-    cur = with_event_time(current_reports_of(spark, data_dir, table).select(
-        "id", "date", "ward", "primary_type", "latitude", "longitude"))
-    kept = (cur.where((F.col("Date") >= F.lit(config.start).cast("date"))
+    years = F.year(F.lit(config.start).cast("date")), F.year(F.lit(config.end).cast("date"))
+    kept = (current_events(spark, data_dir, table).where(F.col("event_year").between(*years) & (F.col("Date") >= F.lit(config.start).cast("date"))
                       & (F.col("Date") < F.lit(config.end).cast("date"))
                       & F.col("ward").isNotNull() & (F.col("ward") != 0))
             .join(F.broadcast(inputs.top_types.select(F.col("Primary_Type").alias("primary_type"))),

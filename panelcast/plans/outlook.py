@@ -36,8 +36,9 @@ def next_week_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     model learns from all of them whose next week is known. It is stored under
     ``model_handle``; the predictions are those of the stored model (table next_week_outlook).
     """
-    reports = ingest_report_updates(spark, data_dir)
-    last = with_event_time(reports.select("date")).agg(F.max("Date").alias("last"))
+    reports = with_event_time(ingest_report_updates(spark, data_dir).select("date", "ward", "primary_type").withColumnRenamed(
+        "date", "text"), "text")
+    last = reports.agg(F.max("Date").alias("last"))
     end = last.select(F.date_sub("last", F.dayofweek("last") - 1).cast("string")).first()[0]
     inputs = inputs_of(reports, dataclasses.replace(DEFAULT, end=end or DEFAULT.end))
     panel = spread(weekly_panel_from(inputs), *KEY, partitions=TRAINING_PARTITIONS)

@@ -1,3 +1,5 @@
+import itertools
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -107,3 +109,41 @@ def test_every_request_is_answered_by_its_own_model(spark, small_dir, monkeypatc
     assert len(got) == 5 and abs(got["h1"].prediction - 3 * got["h0"].prediction) < 1e-4
     assert got["svr"].prediction == got["h0"].prediction
     assert (got["daily"].status, got["daily"].prediction, got["none"].status) == ("ok", None, "unknown_model")
+
+
+def test_sampled_shapley_values_of_fifteen_features(spark):
+    random = np.random.default_rng(3)
+    names = [f"f{i}" for i in range(15)]
+    values = random.normal(size=(60, 15))
+    rows = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(values)], ["id", *names]).cache()
+    weights = np.arange(15) - 7.0
+    rows = rows.withColumn("y", sum((F.col(n) * w for n, w in zip(names, weights)), F.lit(1.0)))
+    background = rows.where("id < 8").select(*names)
+    model = R.fit(rows, "linear_regression", "y", features=names)
+    got = X.sampled_shapley_values(model, rows.where("id >= 50"), ["id"], background, names).toPandas()
+    assert len(got) == 150 and (got["shap_error"] >= 0).all()
+    closed = weights * (values - values[:8].mean(axis=0))
+    assert np.allclose(got["shap_value"], [closed[r.id][names.index(r.feature_)] for r in got.itertuples()], atol=1e-5)
+    # With interactions, the values still add up, and few are further off than three standard errors.
+    trees = R.fit(rows, "decision_tree", "y", features=names[:4])
+    some = X.sampled_shapley_values(trees, rows.where("id = 50"), ["id"], background, names[:4], orders_per_row=40).toPandas()
+    exact = _exact(trees, rows.where("id = 50").first(), background.collect(), names[:4], spark)
+    assert abs(some["shap_value"].sum() - sum(exact.values())) < 1e-9
+    assert all(abs(r.shap_value - exact[r.feature_]) <= 4 * r.shap_error + 1e-9 for r in some.itertuples())
+
+
+def _exact(model, row, background, names, spark):
+    """Shapley values by their definition, over all feature orders."""
+    masks = list(itertools.product([0, 1], repeat=len(names)))
+    mixed = [(i, *[float(row[n] if on else b[n]) for n, on in zip(names, mask)]) for i, mask in enumerate(masks) for b in background]
+    found = R.predict(model, spark.createDataFrame(mixed, ["mask", *names])).groupBy("mask").avg("prediction").collect()
+    value = {masks[r[0]]: r[1] for r in found}
+    total = dict.fromkeys(names, 0.0)
+    orders = list(itertools.permutations(range(len(names))))
+    for order in orders:
+        mask = [0] * len(names)
+        for j in order:
+            before = value[tuple(mask)]
+            mask[j] = 1
+            total[names[j]] += (value[tuple(mask)] - before) / len(orders)
+    return total
