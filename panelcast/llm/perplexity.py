@@ -2,18 +2,22 @@
 
 The model predicts each word from the one before it. Counts come from all
 trusted documents and stay in Spark, dealt out over shards. The logarithm of a
-text's probability is a sum of one weight per word and one per known word pair,
-so each document's n-grams are counted once, packed, sent to the shards of their
-weights and summed up. Text unlike trusted text has a high perplexity; the limit
+text's probability is a sum of one weight per word and one per known word pair.
+So each slice of texts sends the list of its n-grams, with the texts that have them,
+to the shards of their weights, and gets one sum per text back from each. Text unlike trusted text has a high perplexity; the limit
 for each language is a high quantile over its trusted documents.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +28,11 @@ from panelcast.session import checkpoint_dir
 EDGE = np.uint64(0x5851F42D4C957F2D)
 #: A text counts as this many words longer, at the trusted text's average score.
 STEADY_WORDS = 10
-_SLICE_BYTES = 3 << 20
-_SHARD_BYTES = 64 << 20
+_SLICE_BYTES = 4 << 20
+_SHARD_BYTES = 128 << 20
+_MOST_SENT_KEYS = 1_000_000
+#: The low bits of an n-gram's key choose its shard, the others tell it from the rest of the shard.
+_SHARD_BITS = 24
 
 # Letters and digits form words; marks, and characters of three or more bytes, stand alone.
 _KIND = np.full(256, 2, np.uint8)
@@ -81,6 +88,13 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("count") == 1, cut[0]).when(F.col("count") == 2, cut[1]).otherwise(cut[2])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows written to the shared folder, compressed, and read again."""
+    folder = f"{checkpoint_dir(rows.sparkSession)}/perplexity-{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     """Words, pairs and the chance of an unknown word.
 
@@ -91,69 +105,101 @@ def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     less = _discount(pairs)
     leads = pairs.groupBy(F.col("before").alias("word")).agg(
         F.sum("count").alias("total"), (F.sum(less) / F.sum("count")).alias("rest"))
-    follows = pairs.groupBy("word").agg(F.count("*").alias("count"), F.sum("count").alias("seen")).checkpoint()
+    follows = _stored(pairs.groupBy("word").agg(F.count("*").alias("count"), F.sum("count").alias("seen")))
     spared = _discount(follows)
     total, left, size = follows.agg(F.sum("count"), F.sum(spared), F.count("*")).first()
     unknown = left / total / (size + 1) if size else 1.0
     chance = (F.col("count") - spared) / F.lit(total or 1) + F.lit(unknown)
-    words = follows.select("word", "seen", chance.alias("chance")).join(leads, "word").checkpoint()
-    gain = 1 + (F.col("count") - less) / (F.col("total") * F.col("rest") * F.col("chance"))
-    known = (pairs.join(words.select(F.col("word").alias("before"), "total", "rest"), "before")
-             .join(words.select("word", "chance"), "word").select("before", "word", "count", gain.alias("gain")))
+    words = _stored(follows.select("word", "seen", chance.alias("chance")).join(leads, "word").select(
+        "word", "seen", "chance", "rest", (F.col("total") * F.col("rest")).cast("float").alias("given")))
+    gain = 1 + (F.col("count") - less) / (F.col("given") * F.col("chance"))
+    known = (pairs.join(words.select(F.col("word").alias("before"), "given"), "before")
+             .join(words.select("word", F.col("chance").cast("float").alias("chance")), "word")
+             .select("before", "word", "count", gain.alias("gain")))
     return words, known, unknown
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes: all lowest bytes first, then all second ones, and so on."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _restored(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
 def _packed(source: DataFrame, shards: int) -> DataFrame:
-    """Each document's words and pairs with their counts, one row per shard and slice of texts."""
+    """The n-grams of each slice of texts, one row per shard.
 
+    ``grams`` are the steps between sorted n-grams; ``uses`` says how many texts have
+    each, ``texts`` which ones, as steps, and ``times`` how often. The row of shard 0
+    also has the ``keys`` and ``langs`` of the slice's texts.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.text_slices(batches, "text", _SLICE_BYTES):
+        part = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(T.text_slices(batches, "text", _SLICE_BYTES)):
             before, word, text = word_pairs(T.texts_of(batch.column("text")))
-            key = np.concatenate([word, _pair_key(before, word)])
-            key = (key & np.uint64(0xFFFF)) % np.uint64(shards) << np.uint64(48) | key >> np.uint64(16)
-            order = np.argsort(key, kind="stable")
-            key, text = key[order], np.concatenate([text, text])[order]
-            at = np.flatnonzero((np.diff(key, prepend=~key[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
-            times, key, text = np.diff(at, append=len(key)), key[at], text[at]
-            first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
-            uses, key = np.diff(first, append=len(text)), key[first]
-            edge = np.searchsorted(key >> np.uint64(48), np.arange(shards + 1, dtype=np.uint64))
-            first = np.append(first, len(text))
-            for shard in np.flatnonzero(np.diff(edge)):
+            gram = np.concatenate([word, _pair_key(before, word)])
+            low = np.uint64((1 << _SHARD_BITS) - 1)
+            gram = (gram & low) % np.uint64(shards) << np.uint64(64 - _SHARD_BITS) | gram >> np.uint64(_SHARD_BITS)
+            order = np.argsort(gram, kind="stable")
+            gram, text = gram[order], np.concatenate([text, text])[order]
+            at = np.flatnonzero((np.diff(gram, prepend=~gram[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
+            times, gram, text = np.diff(at, append=len(gram)), gram[at], text[at]
+            first = np.flatnonzero(np.diff(gram, prepend=~gram[:1]))
+            step = np.diff(text, prepend=0)
+            step[first] = text[first]
+            gram, first = gram[first], np.append(first, len(text))
+            shard_of = gram >> np.uint64(64 - _SHARD_BITS)
+            edge = np.searchsorted(shard_of, np.arange(shards + 1, dtype=np.uint64))
+            for shard in range(shards):
                 a, b = edge[shard], edge[shard + 1]
-                mine = slice(first[a], first[b])
-                row = [key[a:b].view(np.uint8).reshape(-1, 8)[:, :6], uses[a:b].astype("<u4"),
-                       text[mine].astype("<u4"), times[mine].astype("<u4")]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(shard)], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in row),
-                     pa.array([batch.column("row").to_pylist()], pa.list_(pa.int64()))],
-                    ["shard", "keys", "uses", "texts", "times", "rows"])
-
-    return source.select("row", "text").mapInArrow(
-        pack, "shard bigint, keys binary, uses binary, texts binary, times binary, rows array<bigint>")
+                if a < b or not shard:
+                    own, mine = gram[a:b] & np.uint64((1 << 64 - _SHARD_BITS) - 1), slice(first[a], first[b])
+                    blobs = [np.diff(own, prepend=np.uint64(0)), np.diff(first[a:b + 1]), step[mine], times[mine]]
+                    ids = [pa.array([batch.column(c).to_pylist() if not shard else None], pa.list_(batch.column(c).type))
+                           for c in ("key", "lang")]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part + number]), pa.array([shard]), pa.array([batch.num_rows]),
+                         *(pa.array([_squeezed(x)], pa.binary()) for x in blobs), *ids],
+                        ["slice", "shard", "size", "grams", "uses", "texts", "times", "keys", "langs"])
+
+    kinds = [source.schema[c].dataType.simpleString() for c in ("key", "lang")]
+    return source.select("key", "lang", "text").mapInArrow(
+        pack, "slice bigint, shard bigint, size bigint, grams binary, uses binary, texts binary, times binary, "
+              f"keys array<{kinds[0]}>, langs array<{kinds[1]}>")
 
 
 def _sums(packed: pa.Table, weights: pa.Table) -> pa.Table:
-    """For the texts of one shard: words and pairs, their weights, and the weights of those seen in other texts too."""
-    known = weights["key"].to_numpy().view(np.uint64) >> np.uint64(16)
+    """For each slice's texts: n-grams, their weights, and the weights of those seen in other texts too, in one shard."""
+    known = weights["key"].to_numpy().view(np.uint64) >> np.uint64(_SHARD_BITS)
     order = np.argsort(known)
     known = np.append(known[order], ~np.uint64(0))
     weight, seen = (np.append(weights[c].to_numpy()[order], 0) for c in ("weight", "seen"))
-    out = [[np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)], [np.zeros(0)]]
+    sums = []
     for i in range(packed.num_rows):
-        raw, uses, text, times = (np.frombuffer(packed[c][i].as_py(), kind) for c, kind in
-                                  (("keys", np.uint8), ("uses", "<u4"), ("texts", "<u4"), ("times", "<u4")))
-        key = np.zeros((len(uses), 8), np.uint8)
-        key[:, :6] = raw.reshape(-1, 6)
-        key = key.view(np.uint64).ravel()
-        at = np.searchsorted(known, key)
-        at = np.repeat(np.where(known[at] == key, at, len(known) - 1), uses)
-        rows = packed["rows"][i].values.to_numpy()
+        steps, uses, text, times = (_restored(packed[c][i].as_py()).view(np.int64) for c in ("grams", "uses", "texts", "times"))
+        gram = np.cumsum(steps).view(np.uint64)
+        at = np.searchsorted(known, gram)
+        at = np.repeat(np.where(known[at] == gram, at, len(known) - 1), uses)
+        # Steps restart with each n-gram, so the sum of all earlier ones is taken off again.
+        total, first = np.cumsum(text), np.cumsum(uses) - uses
+        text = total - np.repeat(total[first] - text[first], uses)
         value = weight[at] * times
-        sums = [np.bincount(text, x, len(rows)) for x in (times, value, value * (seen[at] > times))]
-        for to, x in zip(out, [rows, *sums], strict=True):
-            to.append(x[sums[0] > 0])
-    return pa.table(dict(zip(("row", "grams", "weight", "others"), map(np.concatenate, out), strict=True)))
+        found = [np.bincount(text, x, packed["size"][i].as_py()) for x in (times, value, value * (seen[at] > times))]
+        sums.append(_squeezed(np.concatenate(found).astype("<f4").view("<u4")))
+    return pa.table({"slice": packed["slice"], "keys": packed["keys"], "langs": packed["langs"],
+                     "sums": pa.array(sums, pa.binary())})
+
+
+def _by_text(group: pa.Table) -> pa.Table:
+    """The sums of one slice's texts over all shards."""
+    total = sum(_restored(x.as_py()).astype("<u4").view("<f4").astype(float) for x in group["sums"]).reshape(3, -1)
+    names = group.filter(pc.is_valid(group["keys"]))
+    return pa.table({"key": names["keys"].combine_chunks().flatten(), "lang": names["langs"].combine_chunks().flatten(),
+                     "grams": total[0], "weight": total[1], "others": total[2]})
 
 
 def filter_by_perplexity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -170,28 +216,30 @@ def filter_by_perplexity(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
     checkpoint_dir(docs.sparkSession)
     marked = labels.where(F.col(good) == 1).select(F.col(key).alias("key")).distinct()
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    # A merge join at any size: trusted keys are as many as the documents, so they aren't broadcast.
-    pairs = count_pairs(source.join(marked.hint("merge"), "key", "left_semi"), "text").checkpoint()
+    # Few trusted keys go to the texts, so that texts needn't move; many are merged with them.
+    join = "broadcast" if marked.count() <= _MOST_SENT_KEYS else "merge"
+    pairs = _stored(count_pairs(source.join(marked.hint(join), "key", "left_semi"), "text"))
     words, known, unknown = kneser_ney(pairs)
-    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = min(1 << 16, 1 + size // _SHARD_BYTES)
+    shards = 1 + (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES
     before = F.col("before")
     pair = F.shiftleft(before, 21).bitwiseOR(F.shiftrightunsigned(before, 43)).bitwiseXOR(F.col("word"))
     weights = words.select(F.col("word").alias("key"), F.log(F.col("chance") * F.col("rest") / unknown).alias("weight"),
                            "seen").unionByName(known.select(pair.alias("key"), F.log("gain").alias("weight"),
                                                             F.col("count").alias("seen")))
-    weights = weights.withColumn("shard", F.col("key").bitwiseAND(F.lit(0xFFFF)) % shards)
-    source = source.withColumn("row", F.xxhash64("key", "lang", "text"))
+    weights = weights.select(F.col("key").bitwiseAND(F.lit((1 << _SHARD_BITS) - 1)).alias("low"), "key",
+                             F.col("weight").cast("float").alias("weight"), F.col("seen").cast("int").alias("seen"))
+    weights = weights.select((F.col("low") % shards).alias("shard"), "key", "weight", "seen")
+    kinds = [source.schema[c].dataType.simpleString() for c in ("key", "lang")]
     sums = (_packed(source, shards).groupBy("shard").cogroup(weights.groupBy("shard"))
-            .applyInArrow(_sums, "row bigint, grams double, weight double, others double")
-            .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("grams", "weight", "others"))))
-    rows = source.groupBy("row", "key", "lang").agg(F.count("*").alias("copies"))
-    # Every word comes with one pair. Copies of a row were summed up together.
-    length = F.coalesce(F.col("grams") / 2 / F.col("copies"), F.lit(0.0))
-    gained = F.coalesce(F.when(F.col("trusted"), F.col("others")).otherwise(F.col("weight")) / F.col("copies"), F.lit(0.0))
-    scored = (rows.join(sums, "row", "left").join(marked.withColumn("trusted", F.lit(True)), "key", "left")
-              .select("key", "lang", "copies", F.coalesce("trusted", F.lit(False)).alias("trusted"),
-                      length.alias("length"), (-gained - length * float(np.log(unknown))).alias("loss")).checkpoint())
+            .applyInArrow(_sums, f"slice bigint, keys array<{kinds[0]}>, langs array<{kinds[1]}>, sums binary")
+            .groupBy("slice").applyInArrow(
+                _by_text, f"key {kinds[0]}, lang {kinds[1]}, grams double, weight double, others double"))
+    length = F.col("grams") / 2  # every word comes with one pair
+    gained = F.when(F.col("trusted"), F.col("others")).otherwise(F.col("weight"))
+    scored = _stored(sums.join(marked.withColumn("trusted", F.lit(True)), "key", "left")
+                     .withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+                     .select("key", "lang", "trusted", length.alias("length"),
+                             (-gained - length * float(np.log(unknown))).alias("loss")))
     loss, length = scored.where("trusted").agg(F.sum("loss"), F.sum("length")).first()
     usual = loss / length if length else 0.0
     scored = scored.withColumn("perplexity", F.exp((F.col("loss") + STEADY_WORDS * usual) / (F.col("length") + STEADY_WORDS)))
@@ -200,6 +248,5 @@ def filter_by_perplexity(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
     overall = trusted.agg(limit).first()[0] or float("inf")
     by_lang = trusted.where(F.col("lang").isNotNull()).groupBy("lang").agg(limit.alias("own"))
     return (scored.join(F.broadcast(by_lang), "lang", "left")  # one row per language
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(F.col("key").alias(key), "lang", "perplexity", F.coalesce("own", F.lit(overall)).alias("threshold"))
             .withColumn("kept", F.col("perplexity") <= F.col("threshold")))
