@@ -29,9 +29,10 @@ EDGE = np.uint64(0x5851F42D4C957F2D)
 #: A text counts as this many words longer, at the trusted text's average score.
 STEADY_WORDS = 10
 _SLICE_BYTES = 4 << 20
-_SHARD_BYTES = 128 << 20
+_SHARD_BYTES = 48 << 20
+_HALF = (1 << 32) - 1
 _MOST_SENT_KEYS = 1_000_000
-#: The low bits of an n-gram's key choose its shard, the others tell it from the rest of the shard.
+#: So many low bits of an n-gram's key choose its shard.
 _SHARD_BITS = 24
 
 # Letters and digits form words; marks, and characters of three or more bytes, stand alone.
@@ -57,26 +58,31 @@ def word_pairs(texts: T.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([[EDGE], word[:-1]])[:len(word)], word, np.insert(spans.text, last, spans.text[last - 1])
 
 
-def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (before << np.uint64(21) | before >> np.uint64(43)) ^ word
+def _pair_key(before: np.ndarray | np.uint64, word: np.ndarray) -> np.ndarray:
+    """A pair as one number: half of each word's hash, the second mixed with the first to spread frequent words."""
+    half = np.uint64(32)
+    return before >> half << half | (word ^ before) >> half
+
+
+def _before(pair: str) -> Column:
+    return F.shiftrightunsigned(pair, 32)
+
+
+def _word(pair: str) -> Column:
+    return F.col(pair).bitwiseAND(F.lit(_HALF)).bitwiseXOR(_before(pair))
 
 
 def count_pairs(trusted: DataFrame, text: str) -> DataFrame:
-    """How often each word follows another in all the texts: ``before``, ``word`` and ``count``."""
+    """How often each word follows another in all the texts: ``pair`` and ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.text_slices(batches, "text", _SLICE_BYTES):
             before, word, _ = word_pairs(T.texts_of(batch.column(0)))
-            key = _pair_key(before, word)
-            order = np.argsort(key)
-            first = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
-            at = order[first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(before[at].view(np.int64)), pa.array(word[at].view(np.int64)),
-                 pa.array(np.diff(first, append=len(key)))], ["before", "word", "count"])
+            pair, number = np.unique(_pair_key(before, word), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(number)], ["pair", "count"])
 
-    parts = trusted.select(F.col(text).alias("text")).mapInArrow(count, "before bigint, word bigint, count bigint")
-    return parts.groupBy("before", "word").agg(F.sum("count").alias("count"))
+    parts = trusted.select(F.col(text).alias("text")).mapInArrow(count, "pair bigint, count bigint")
+    return parts.groupBy("pair").agg(F.sum("count").alias("count"))
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -103,19 +109,21 @@ def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     chance is ``rest`` of the first times ``chance`` of the second times ``gain``.
     """
     less = _discount(pairs)
-    leads = pairs.groupBy(F.col("before").alias("word")).agg(
+    leads = pairs.groupBy(_before("pair").alias("word")).agg(
         F.sum("count").alias("total"), (F.sum(less) / F.sum("count")).alias("rest"))
-    follows = _stored(pairs.groupBy("word").agg(F.count("*").alias("count"), F.sum("count").alias("seen")))
+    follows = _stored(pairs.groupBy(_word("pair").alias("word")).agg(F.count("*").alias("count"), F.sum("count").alias("seen")))
     spared = _discount(follows)
     total, left, size = follows.agg(F.sum("count"), F.sum(spared), F.count("*")).first()
     unknown = left / total / (size + 1) if size else 1.0
     chance = (F.col("count") - spared) / F.lit(total or 1) + F.lit(unknown)
     words = _stored(follows.select("word", "seen", chance.alias("chance")).join(leads, "word").select(
-        "word", "seen", "chance", "rest", (F.col("total") * F.col("rest")).cast("float").alias("given")))
+        "word", "seen", "chance", "rest", (F.col("total") * F.col("rest")).alias("given")))
     gain = 1 + (F.col("count") - less) / (F.col("given") * F.col("chance"))
-    known = (pairs.join(words.select(F.col("word").alias("before"), "given"), "before")
-             .join(words.select("word", F.col("chance").cast("float").alias("chance")), "word")
-             .select("before", "word", "count", gain.alias("gain")))
+    first = words.select(F.col("word").alias("first"), "given")
+    second = words.select(F.col("word").alias("second"), "chance")
+    known = (pairs.join(first, _before("pair") == F.col("first")).select("pair", "count", "given")
+             .join(second, _word("pair") == F.col("second"))
+             .select("pair", _before("pair").alias("before"), _word("pair").alias("word"), "count", gain.alias("gain")))
     return words, known, unknown
 
 
@@ -130,6 +138,11 @@ def _restored(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
+def _within_shard(gram: np.ndarray) -> np.ndarray:
+    """What tells an n-gram from the others of its shard."""
+    return T.mixed(gram) >> np.uint64(_SHARD_BITS)
+
+
 def _packed(source: DataFrame, shards: int) -> DataFrame:
     """The n-grams of each slice of texts, one row per shard.
 
@@ -141,9 +154,9 @@ def _packed(source: DataFrame, shards: int) -> DataFrame:
         part = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(T.text_slices(batches, "text", _SLICE_BYTES)):
             before, word, text = word_pairs(T.texts_of(batch.column("text")))
-            gram = np.concatenate([word, _pair_key(before, word)])
-            low = np.uint64((1 << _SHARD_BITS) - 1)
-            gram = (gram & low) % np.uint64(shards) << np.uint64(64 - _SHARD_BITS) | gram >> np.uint64(_SHARD_BITS)
+            gram = np.concatenate([_pair_key(~np.uint64(0), word), _pair_key(before, word)])
+            shard_of = (gram & np.uint64((1 << _SHARD_BITS) - 1)) % np.uint64(shards)
+            gram = shard_of << np.uint64(64 - _SHARD_BITS) | _within_shard(gram)
             order = np.argsort(gram, kind="stable")
             gram, text = gram[order], np.concatenate([text, text])[order]
             at = np.flatnonzero((np.diff(gram, prepend=~gram[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
@@ -152,13 +165,12 @@ def _packed(source: DataFrame, shards: int) -> DataFrame:
             step = np.diff(text, prepend=0)
             step[first] = text[first]
             gram, first = gram[first], np.append(first, len(text))
-            shard_of = gram >> np.uint64(64 - _SHARD_BITS)
-            edge = np.searchsorted(shard_of, np.arange(shards + 1, dtype=np.uint64))
+            edge = np.searchsorted(gram >> np.uint64(64 - _SHARD_BITS), np.arange(shards + 1, dtype=np.uint64))
             for shard in range(shards):
                 a, b = edge[shard], edge[shard + 1]
                 if a < b or not shard:
-                    own, mine = gram[a:b] & np.uint64((1 << 64 - _SHARD_BITS) - 1), slice(first[a], first[b])
-                    blobs = [np.diff(own, prepend=np.uint64(0)), np.diff(first[a:b + 1]), step[mine], times[mine]]
+                    mine, start = slice(first[a], first[b]), np.uint64(shard << 64 - _SHARD_BITS)
+                    blobs = [np.diff(gram[a:b], prepend=start), np.diff(first[a:b + 1]), step[mine], times[mine]]
                     ids = [pa.array([batch.column(c).to_pylist() if not shard else None], pa.list_(batch.column(c).type))
                            for c in ("key", "lang")]
                     yield pa.RecordBatch.from_arrays(
@@ -174,7 +186,7 @@ def _packed(source: DataFrame, shards: int) -> DataFrame:
 
 def _sums(packed: pa.Table, weights: pa.Table) -> pa.Table:
     """For each slice's texts: n-grams, their weights, and the weights of those seen in other texts too, in one shard."""
-    known = weights["key"].to_numpy().view(np.uint64) >> np.uint64(_SHARD_BITS)
+    known = _within_shard(weights["key"].to_numpy().view(np.uint64))
     order = np.argsort(known)
     known = np.append(known[order], ~np.uint64(0))
     weight, seen = (np.append(weights[c].to_numpy()[order], 0) for c in ("weight", "seen"))
@@ -221,10 +233,9 @@ def filter_by_perplexity(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
     pairs = _stored(count_pairs(source.join(marked.hint(join), "key", "left_semi"), "text"))
     words, known, unknown = kneser_ney(pairs)
     shards = 1 + (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES
-    before = F.col("before")
-    pair = F.shiftleft(before, 21).bitwiseOR(F.shiftrightunsigned(before, 43)).bitwiseXOR(F.col("word"))
-    weights = words.select(F.col("word").alias("key"), F.log(F.col("chance") * F.col("rest") / unknown).alias("weight"),
-                           "seen").unionByName(known.select(pair.alias("key"), F.log("gain").alias("weight"),
+    alone = F.col("word").bitwiseXOR(F.lit(_HALF)).bitwiseOR(F.lit(-1 - _HALF))
+    weights = words.select(alone.alias("key"), F.log(F.col("chance") * F.col("rest") / unknown).alias("weight"),
+                           "seen").unionByName(known.select(F.col("pair").alias("key"), F.log("gain").alias("weight"),
                                                             F.col("count").alias("seen")))
     weights = weights.select(F.col("key").bitwiseAND(F.lit((1 << _SHARD_BITS) - 1)).alias("low"), "key",
                              F.col("weight").cast("float").alias("weight"), F.col("seen").cast("int").alias("seen"))
