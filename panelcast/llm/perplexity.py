@@ -28,7 +28,7 @@ from panelcast.session import checkpoint_dir
 EDGE = np.uint64(0x5851F42D4C957F2D)
 #: A text counts as this many words longer, at the trusted text's average score.
 STEADY_WORDS = 10
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _SHARD_BYTES = 48 << 20
 _HALF = (1 << 32) - 1
 _MOST_SENT_KEYS = 1_000_000
