@@ -24,13 +24,24 @@ _SPACE_AMONG_SPACES = re.compile(r"\s (?:\s|\Z)")
 class WordTokens(dict):
     """The packed ids of words, found by ``encode_piece`` when first seen.
 
-    Keys are words without the space before them. ``limit`` bounds the memory:
-    once so many words are stored, the table starts afresh.
+    Keys are words without the space before them. Short pieces of rarer words are
+    remembered as well. ``limit`` bounds the memory: once so many words, or pieces,
+    are stored, their table starts afresh.
     """
 
     def __init__(self, encode_piece: Callable[[str], bytes], limit: int = 250_000):
         super().__init__()
-        self.encode_piece, self.limit = encode_piece, limit
+        self.limit, self._pieces, self._encode = limit, {}, encode_piece
+
+    def encode_piece(self, piece: str) -> bytes:
+        ids = self._pieces.get(piece)
+        if ids is None:
+            ids = self._encode(piece)
+            if len(piece) <= 16:
+                if len(self._pieces) >= self.limit:
+                    self._pieces.clear()
+                self._pieces[piece] = ids
+        return ids
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(_MARKS)
