@@ -54,11 +54,6 @@ def label(c: str | Column, width: int = 2) -> Column:
     return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)
 
 
-def weekday_monday0(date: str | Column) -> Column:
-    """Monday 0 to Sunday 6."""
-    return F.weekday(_col(date))
-
-
 def calendar_fields(ts: str | Column) -> dict[str, Column]:
     """Date, Year, Month, Hour, Yearweek, Week, Dayofweek and Weekday of a timestamp."""
     t = _col(ts)

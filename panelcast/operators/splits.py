@@ -24,9 +24,3 @@ def split_by_cutoff_and_share(df: DataFrame, time: str, cutoff: str, share: floa
         name,
         F.when(F.col(time) >= F.lit(cutoff).cast("date"), F.lit("valid"))
         .when(u < F.lit(share), F.lit("train")).otherwise(F.lit("test")))
-
-
-def split_by_time(df: DataFrame, time: str, cutoff: str, name: str = "split") -> DataFrame:
-    """``train`` on or before the cutoff, ``test`` after it."""
-    return df.withColumn(name, F.when(F.col(time) <= F.lit(cutoff).cast("date"), F.lit("train"))
-                         .otherwise(F.lit("test")))

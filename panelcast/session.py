@@ -9,7 +9,6 @@ own, so tests and single-machine runs work without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -79,15 +78,3 @@ def store_root(spark: SparkSession) -> str:
 
 def store_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_root(spark), *parts])
-
-
-def local_path(path: str) -> str | None:
-    """Return a filesystem path for plain or file: URIs, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -39,7 +39,6 @@ REPORT_COLUMNS: list[tuple[str, str, str]] = [
 ]
 EXPORT_NAMES = [c[0] for c in REPORT_COLUMNS]
 CSV_NAMES = [c[1] for c in REPORT_COLUMNS]
-REPORT_TYPES = {c[0]: c[2] for c in REPORT_COLUMNS}
 
 # Columns the export declares NOT NULL.
 NOT_NULL_COLUMNS = ["id", "date", "block", "iucr", "primary_type", "description",
