@@ -32,6 +32,8 @@ JOB_SQL = {
     "arrest_share_by_type": "arrest_share_by_type",
     "baseline_regression_metrics": "persistence_baseline_scores",
     "median_fractional_error": "median_fractional_error",
+    "near_repeat_reports": "near_repeat_reports",
+    "recover_missing_wards": "recovered_wards",
 }
 
 

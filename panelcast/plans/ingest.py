@@ -103,13 +103,15 @@ def infer_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 _RANK_COLS = ["_updated_ts", "_src_file", "_src_line"]
 
 
-def _ranked_export(reports: DataFrame) -> DataFrame:
-    return current_versions(reports).select(
+def ranked_export(reports: DataFrame) -> DataFrame:
+    """Export rows with their place in the version order: older than any drop line of the same update time."""
+    return reports.select(
         *EXPORT_NAMES, parse_report_time("updated_on").alias("_updated_ts"),
         F.lit("").alias("_src_file"), F.lit(0).cast("long").alias("_src_line"))
 
 
-def _ranked_lines(good: DataFrame) -> DataFrame:
+def ranked_lines(good: DataFrame) -> DataFrame:
+    """Good drop lines as report versions with their place in the version order."""
     return good.select(*[F.col(c).alias(e) for c, e in zip(CSV_NAMES, EXPORT_NAMES)],
                        parse_report_time("Updated_On").alias("_updated_ts"),
                        F.col("file_name").alias("_src_file"), F.col("line_no").alias("_src_line"))
@@ -122,6 +124,12 @@ def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest_version(current.unionByName(incoming), "id", order)
 
 
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The quarantine: judged lines that can't be applied, with every reason."""
+    return lines.where(F.size("bad_reasons") > 0).select(
+        "file_name", "line_no", "line", F.col("bad_reasons").alias("reasons"))
+
+
 class ReportStore:
     """Versioned reports table plus quarantine under one folder of the store root."""
 
@@ -175,7 +183,7 @@ def apply_drops(spark: SparkSession, data_dir: str, store: ReportStore,
     """
     commit = store.last_commit()
     if commit is None:
-        commit = store.commit(_ranked_export(read_reports(spark, data_dir)), None, [])
+        commit = store.commit(ranked_export(current_versions(read_reports(spark, data_dir))), None, [])
     lines = drop_lines(spark, data_dir)
     done = store.applied_drops()
     names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
@@ -185,9 +193,8 @@ def apply_drops(spark: SparkSession, data_dir: str, store: ReportStore,
         batch = pending[i:i + step]
         chunk = lines.where(F.col("file_name").isin(batch))
         good = chunk.where(F.size("bad_reasons") == 0)
-        bad = chunk.where(F.size("bad_reasons") > 0).select(
-            "file_name", "line_no", "line", F.col("bad_reasons").alias("reasons"))
-        merged = merge_versions(store.table(commit), _ranked_lines(good))
+        bad = bad_lines(chunk)
+        merged = merge_versions(store.table(commit), ranked_lines(good))
         commit = store.commit(merged, bad, batch)
     return commit
 
