@@ -4,6 +4,10 @@ once every available file is processed (``trigger(availableNow=True)``).
 
 A restart with the same store root resumes from the checkpoint: files already
 processed are not read again and committed batches are not applied twice.
+
+A run takes all waiting files as one batch, so that its cost follows their size and
+not their number: each batch reads and updates the job's state. ``files_per_batch``
+cuts a long backlog into smaller steps, each of them resumable.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ def _tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
 
 
-def _stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over ``path``: a folder of Parquet files, or one file.
 
     A single file is given as a one-file glob, because the file source lists
@@ -41,8 +45,10 @@ def _stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) ->
 
     if not storage.is_dir(spark, path):
         path = path[:-1] + f"[{path[-1]}]"
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
@@ -96,7 +102,7 @@ def weekly_count_step(state: DataFrame, counts: DataFrame, batch: DataFrame):
     return new_state, new_counts
 
 
-def stream_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Weekly counts per ward and type over current reports, maintained from a stream.
 
     Each micro-batch joins its newest version per report id with the stored
@@ -107,7 +113,7 @@ def stream_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = f"{data_dir.rstrip('/')}/incident_reports.parquet"
     root = store_path(spark, "streams", f"weekly_counts-{_tag(path)}")
-    src = _stream(spark, path, report_schema())
+    src = _stream(spark, path, report_schema(), files_per_batch)
     ts = parse_report_time("updated_on")
     versions = src.select(
         "id", F.coalesce(F.date_format(ts, "yyyyMMddHHmmss").cast("long"), F.lit(-1)).alias("ts_key"),
@@ -128,7 +134,7 @@ def stream_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- newest version per report from the drops ---------------------------------------
 
-def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_reports(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Newest good version of each report from the update drops read as a stream.
 
     Bad lines go to a quarantine table (file_name, line_no, line, reasons);
@@ -137,7 +143,7 @@ def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = f"{data_dir.rstrip('/')}/report_updates.parquet"
     root = store_path(spark, "streams", f"latest_reports-{_tag(path)}")
-    src = _stream(spark, path, "file_name string, line_no bigint, line string")
+    src = _stream(spark, path, "file_name string, line_no bigint, line string", files_per_batch)
     table = VersionedTable(spark, f"{root}/table")
     quarantine = AppendTable(spark, f"{root}/quarantine")
     ranked_schema = ", ".join([f"`{n}` {t}" for n, _, t in REPORT_COLUMNS]
@@ -166,7 +172,7 @@ _REQUEST_SCHEMA = "request_id bigint, model_handle string, sent_at timestamp_ntz
                   "received_at timestamp_ntz, payload string"
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Score requests once each as they arrive; late and repeated requests included.
 
     Streaming deduplication on request_id keeps every seen id in the state
@@ -178,7 +184,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{data_dir.rstrip('/')}/scoring_requests.parquet"
     # Scores depend on the stored models, so each model version keeps its own progress.
     root = store_path(spark, "streams", f"score_requests-{_tag(path)}-{MODEL_VERSION}")
-    src = _stream(spark, path, _REQUEST_SCHEMA).dropDuplicates(["request_id"])
+    src = _stream(spark, path, _REQUEST_SCHEMA, files_per_batch).dropDuplicates(["request_id"])
     out = AppendTable(spark, f"{root}/scored")
     schema = ("request_id bigint, model_handle string, received_at timestamp_ntz, "
               "status string, prediction double")
@@ -192,7 +198,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.read(schema)
 
 
-def stream_request_counts(spark: SparkSession, data_dir: str, late_minutes: int = 10) -> DataFrame:
+def stream_request_counts(spark: SparkSession, data_dir: str, late_minutes: int = 10,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Distinct requests and late requests per model and sending hour, from the request stream.
 
     Deduplication by request_id precedes an hourly tumbling-window count in
@@ -201,7 +208,7 @@ def stream_request_counts(spark: SparkSession, data_dir: str, late_minutes: int
     """
     path = f"{data_dir.rstrip('/')}/scoring_requests.parquet"
     root = store_path(spark, "streams", f"request_counts-{_tag(path)}")
-    src = _stream(spark, path, _REQUEST_SCHEMA).dropDuplicates(["request_id"])
+    src = _stream(spark, path, _REQUEST_SCHEMA, files_per_batch).dropDuplicates(["request_id"])
     late = F.col("received_at") > F.col("sent_at") + F.expr(f"INTERVAL {late_minutes} MINUTES")
     counts = (src.groupBy("model_handle", F.window("sent_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(late).alias("n_late")))
@@ -212,11 +219,12 @@ def stream_request_counts(spark: SparkSession, data_dir: str, late_minutes: int
         if batch_id in table.committed():
             return
         upd = batch.select("model_handle", F.col("w.start").alias("window_start"),
-                           F.col("n_requests").cast("long"), F.col("n_late").cast("long"))
+                           F.col("n_requests").cast("long"), F.col("n_late").cast("long")).persist()
         cur = table.current(schema)
         keep = cur.join(upd.select("model_handle", "window_start"), ["model_handle", "window_start"],
                         "left_anti")
         table.commit(batch_id, keep.unionByName(upd))
+        upd.unpersist()
 
     q = (counts.writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import parse_report_time, yearweek
@@ -5,6 +6,7 @@ from panelcast.plans import catalog as C
 from panelcast.plans.common import current_reports_of
 from panelcast.plans.ingest import ingest_report_updates
 from panelcast.streaming import jobs as S
+from panelcast.streaming.sinks import AppendTable, VersionedTable, VersionedTables
 
 
 def test_stream_weekly_counts_equal_batch_counts(spark, small_dir):
@@ -43,9 +45,9 @@ def test_weekly_counts_over_many_batches_and_a_restart(spark, small_dir, tmp_pat
     # Versions of one report land in different files, so revisions cross batches.
     first, second = src.where(F.pmod(F.col("id"), F.lit(3)) != 0), src.where(F.pmod(F.col("id"), F.lit(3)) == 0)
     first.repartition(3, F.xxhash64("updated_on")).write.parquet(target)
-    got1 = S.stream_weekly_counts(spark, str(folder))
+    got1 = S.stream_weekly_counts(spark, str(folder), files_per_batch=1)
     second.union(first.limit(50)).coalesce(1).write.mode("append").parquet(target)
-    got2 = S.stream_weekly_counts(spark, str(folder))
+    got2 = S.stream_weekly_counts(spark, str(folder), files_per_batch=1)
     cur = current_reports_of(spark, small_dir)
     d = F.to_date(parse_report_time("date"))
     want = (cur.where(d.isNotNull()).groupBy(yearweek(d).alias("Yearweek"), F.col("ward").alias("Ward"),
@@ -53,3 +55,26 @@ def test_weekly_counts_over_many_batches_and_a_restart(spark, small_dir, tmp_pat
             .agg(F.count(F.lit(1)).alias("N_events")))
     assert got2.exceptAll(want).count() == 0 and want.exceptAll(got2).count() == 0
     assert got1.agg(F.sum("N_events")).first()[0] < got2.agg(F.sum("N_events")).first()[0]
+
+
+@pytest.fixture
+def batches(monkeypatch):
+    """The ids of the batches that the sinks commit."""
+    seen = []
+    for sink, name in ((VersionedTable, "commit"), (VersionedTables, "commit"), (AppendTable, "append")):
+        def noted(self, batch_id, *args, _write=getattr(sink, name)):
+            seen.append(batch_id)
+            return _write(self, batch_id, *args)
+        monkeypatch.setattr(sink, name, noted)
+    return seen
+
+
+def test_request_counts_take_all_waiting_files_at_once(spark, small_dir, tmp_path, batches):
+    requests = spark.read.parquet(f"{small_dir}/scoring_requests.parquet")
+    for name in ("whole", "steps"):
+        requests.repartition(5).write.parquet(str(tmp_path / name / "scoring_requests.parquet"))
+    whole = S.stream_request_counts(spark, str(tmp_path / "whole"))
+    assert set(batches) == {0}
+    steps = S.stream_request_counts(spark, str(tmp_path / "steps"), files_per_batch=2)
+    assert set(batches) == {0, 1, 2}
+    assert whole.exceptAll(steps).count() == 0 and steps.exceptAll(whole).count() == 0
