@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import parse_report_time, yearweek
+from panelcast.operators.versions import latest_version
 from panelcast.plans.catalog import unpack_payloads
 from panelcast.plans.ingest import merge_versions
 from panelcast.session import store_path
@@ -59,7 +60,8 @@ def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
 
 # ---- weekly counts with revisions -----------------------------------------------------
 
-_STATE_SCHEMA = "id bigint, ts_key bigint, txt string, yw int, ward smallint, ptype string"
+_CHANGE_SCHEMA = ("id bigint, ts_key bigint, txt string, yw int, ward smallint, ptype string, "
+                  "o_yw int, o_ward smallint, o_ptype string")
 _COUNT_SCHEMA = "Yearweek int, Ward smallint, Primary_Type string, N_events bigint"
 _GROUP = ["Yearweek", "Ward", "Primary_Type"]
 
@@ -69,50 +71,46 @@ def _newer(a_ts, a_txt, b_ts, b_txt):
     return b_ts.isNull() | (a_ts > b_ts) | ((a_ts == b_ts) & (F.coalesce(a_txt, F.lit("")) > F.coalesce(b_txt, F.lit(""))))
 
 
-def weekly_count_step(state: DataFrame, counts: DataFrame, batch: DataFrame):
-    """Apply one batch of report versions; return the new (state, counts).
+def _newest_version(rows: DataFrame) -> DataFrame:
+    return latest_version(rows, "id", [F.col("ts_key").desc(), F.col("txt").desc_nulls_last()])
 
-    ``state`` holds each report's newest version key and group; ``batch``
-    holds (id, ts_key, txt, yw, ward, ptype) rows. Only reports whose newest
-    version changes contribute a -1 for the group they leave and a +1 for the
-    group they join; every step is a join or aggregate keyed by report id or
-    by group, with no per-report Python.
-    """
-    from panelcast.operators.versions import latest_version
 
-    newest = latest_version(batch, "id", [F.col("ts_key").desc(), F.col("txt").desc_nulls_last()])
-    old = state.select(*[F.col(c).alias(f"o_{c}") for c in state.columns])
+def changed_reports(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """The reports whose newest version is in ``batch``, with the group that they leave (``o_*``).
+
+    ``log`` holds the changes of all batches before, so a report's newest version
+    there is its current one; ``batch`` holds (id, ts_key, txt, yw, ward, ptype) rows.
+    """
+    newest = _newest_version(batch)
+    old = _newest_version(log.select(*newest.columns))
+    old = old.select(*[F.col(c).alias(f"o_{c}") for c in old.columns])
     joined = newest.join(old, newest["id"] == old["o_id"], "left")
-    changed = joined.where(_newer(F.col("ts_key"), F.col("txt"), F.col("o_ts_key"), F.col("o_txt"))).cache()
-    plus = changed.where(F.col("yw").isNotNull()).select(
-        F.col("yw").alias("Yearweek"), F.col("ward").alias("Ward"), F.col("ptype").alias("Primary_Type"),
-        F.lit(1).cast("long").alias("d"))
-    minus = changed.where(F.col("o_id").isNotNull() & F.col("o_yw").isNotNull()).select(
-        F.col("o_yw").alias("Yearweek"), F.col("o_ward").alias("Ward"),
-        F.col("o_ptype").alias("Primary_Type"), F.lit(-1).cast("long").alias("d"))
-    delta = plus.unionByName(minus).groupBy(*_GROUP).agg(F.sum("d").alias("d"))
-    cond = [counts[k].eqNullSafe(delta[k]) for k in _GROUP]
-    new_counts = (counts.join(delta, cond, "full_outer")
-                  .select(*[F.coalesce(counts[k], delta[k]).alias(k) for k in _GROUP],
-                          (F.coalesce(counts["N_events"], F.lit(0)) + F.coalesce(delta["d"], F.lit(0)))
-                          .cast("long").alias("N_events"))
-                  .where(F.col("N_events") > 0))
-    kept = state.join(changed.select("id"), "id", "left_anti")
-    new_state = kept.unionByName(changed.select(*state.columns))
-    return new_state, new_counts
+    return joined.where(_newer(F.col("ts_key"), F.col("txt"), F.col("o_ts_key"), F.col("o_txt"))).select(
+        *newest.columns, "o_yw", "o_ward", "o_ptype")
+
+
+def updated_counts(counts: DataFrame, changed: DataFrame) -> DataFrame:
+    """Counts after -1 for the group that each changed report leaves and +1 for the one it joins."""
+    moves = F.array(*[F.struct(F.col(f"{o}yw").alias("Yearweek"), F.col(f"{o}ward").alias("Ward"),
+                               F.col(f"{o}ptype").alias("Primary_Type"), F.lit(d).cast("long").alias("N_events"))
+                      for o, d in (("", 1), ("o_", -1))])
+    delta = changed.select(F.inline(moves)).where(F.col("Yearweek").isNotNull())
+    return (counts.unionByName(delta).groupBy(*_GROUP).agg(F.sum("N_events").alias("N_events"))
+            .where(F.col("N_events") > 0))
 
 
 def stream_weekly_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Weekly counts per ward and type over current reports, maintained from a stream.
 
-    Each micro-batch joins its newest version per report id with the stored
-    id-to-group state, turns every report whose newest version changed into
-    a -1 for the group it leaves and a +1 for the group it joins, and commits
-    the new state and the upserted counts together. Unparseable update times
-    rank lowest, and reports with an unparseable date belong to no group.
+    Each micro-batch compares its newest version per report id with the log of
+    earlier changes, adds the reports that changed to the log, moves them from
+    the group they leave to the one they join, and commits both together. The
+    log is never rewritten, so it holds at most one row per version read.
+    Unparseable update times rank lowest, and reports with an unparseable date
+    belong to no group.
     """
     path = f"{data_dir.rstrip('/')}/incident_reports.parquet"
-    root = store_path(spark, "streams", f"weekly_counts-{_tag(path)}")
+    root = store_path(spark, "streams", f"weekly_counts-log-{_tag(path)}")
     src = _stream(spark, path, report_schema(), files_per_batch)
     ts = parse_report_time("updated_on")
     versions = src.select(
@@ -124,9 +122,8 @@ def stream_weekly_counts(spark: SparkSession, data_dir: str, files_per_batch: in
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id in tables.committed():
             return
-        state, counts = weekly_count_step(tables.current("state", _STATE_SCHEMA),
-                                          tables.current("counts", _COUNT_SCHEMA), batch)
-        tables.commit(batch_id, {"state": state, "counts": counts})
+        changed = tables.write(batch_id, "changes", changed_reports(tables.log("changes", _CHANGE_SCHEMA), batch))
+        tables.commit(batch_id, {"counts": updated_counts(tables.current("counts", _COUNT_SCHEMA), changed)})
 
     _run(versions, apply, f"{root}/checkpoint")
     return tables.current("counts", _COUNT_SCHEMA)

@@ -40,7 +40,10 @@ class VersionedTable:
 
 
 class VersionedTables:
-    """Several tables replaced together: one commit marker makes all of a batch's parts visible."""
+    """Several tables changed together: one commit marker makes all of a batch's parts visible.
+
+    A table is either replaced by each batch (``current``) or a log that batches add to (``log``).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -55,11 +58,24 @@ class VersionedTables:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(f"{self.root}/{name}/v{done[-1]:09d}")
 
+    def log(self, name: str, schema: str) -> DataFrame:
+        """The parts that all committed batches wrote."""
+        done = self.committed()
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/v{b:09d}" for b in done])
+
+    def write(self, batch_id: int, name: str, df: DataFrame) -> DataFrame:
+        """Store one part of a batch ahead of its commit, and return it as stored."""
+        path = f"{self.root}/{name}/v{batch_id:09d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def commit(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
         if batch_id in self.committed():
             return
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/v{batch_id:09d}")
+            self.write(batch_id, name, df)
         storage.write_marker(self.spark, f"{self.root}/_commits/{batch_id:09d}.json",
                              json.dumps({"batch_id": batch_id, "parts": sorted(parts)}))
 

@@ -78,3 +78,21 @@ def test_request_counts_take_all_waiting_files_at_once(spark, small_dir, tmp_pat
     steps = S.stream_request_counts(spark, str(tmp_path / "steps"), files_per_batch=2)
     assert set(batches) == {0, 1, 2}
     assert whole.exceptAll(steps).count() == 0 and steps.exceptAll(whole).count() == 0
+
+
+def test_weekly_counts_store_each_version_once(spark, small_dir, tmp_path):
+    reports = spark.read.parquet(f"{small_dir}/incident_reports.parquet").limit(2000).localCheckpoint()
+    reports.repartition(6).write.parquet(str(tmp_path / "incident_reports.parquet"))
+    written = []
+    write = VersionedTables.write
+
+    def counted(self, batch_id, name, df):
+        stored = write(self, batch_id, name, df)
+        if name != "counts":
+            written.append(stored.count())
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTables, "write", counted)
+        S.stream_weekly_counts(spark, str(tmp_path), files_per_batch=1)
+    assert len(written) == 6 and reports.select("id").distinct().count() <= sum(written) <= reports.count()
