@@ -189,7 +189,9 @@ def stream_score_requests(spark: SparkSession, data_dir: str, files_per_batch: i
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id in out.committed():
             return
+        batch = batch.persist()  # read for its model handles, then for its requests
         out.append(batch_id, score_requests(spark, data_dir, unpack_payloads(batch)))
+        batch.unpersist()
 
     _run(src, apply, f"{root}/checkpoint")
     return out.read(schema)

@@ -96,3 +96,16 @@ def test_weekly_counts_store_each_version_once(spark, small_dir, tmp_path):
         patch.setattr(VersionedTables, "write", counted)
         S.stream_weekly_counts(spark, str(tmp_path), files_per_batch=1)
     assert len(written) == 6 and reports.select("id").distinct().count() <= sum(written) <= reports.count()
+
+
+def test_requests_of_all_waiting_files_are_scored_in_one_batch(spark, small_dir, tmp_path, batches, monkeypatch):
+    def score(spark, data_dir, requests):
+        return requests.select("request_id", "model_handle", "received_at", F.lit("ok").alias("status"),
+                               F.lit(1.0).alias("prediction"))
+
+    monkeypatch.setattr("panelcast.plans.models.score_requests", score)  # no model is needed to count batches
+    requests = spark.read.parquet(f"{small_dir}/scoring_requests.parquet")
+    requests.repartition(4).write.parquet(str(tmp_path / "scoring_requests.parquet"))
+    scored = S.stream_score_requests(spark, str(tmp_path))
+    assert batches == [0]
+    assert scored.count() == requests.select("request_id").distinct().count()
