@@ -98,6 +98,16 @@ def test_weekly_counts_store_each_version_once(spark, small_dir, tmp_path):
     assert len(written) == 6 and reports.select("id").distinct().count() <= sum(written) <= reports.count()
 
 
+def test_latest_reports_write_their_table_once_for_all_waiting_files(spark, small_dir, tmp_path, batches):
+    lines = spark.read.parquet(f"{small_dir}/report_updates.parquet")
+    for name in ("whole", "steps"):
+        lines.repartition(4).write.parquet(str(tmp_path / name / "report_updates.parquet"))
+    whole = S.stream_latest_reports(spark, str(tmp_path / "whole"))
+    assert batches == [0, 0]  # the quarantine and the table
+    steps = S.stream_latest_reports(spark, str(tmp_path / "steps"), files_per_batch=1)
+    assert whole.exceptAll(steps).count() == 0 and steps.exceptAll(whole).count() == 0
+
+
 def test_requests_of_all_waiting_files_are_scored_in_one_batch(spark, small_dir, tmp_path, batches, monkeypatch):
     def score(spark, data_dir, requests):
         return requests.select("request_id", "model_handle", "received_at", F.lit("ok").alias("status"),
