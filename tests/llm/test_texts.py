@@ -127,6 +127,39 @@ def test_shards_keep_every_link(spark):
     assert parts(links) == parts(near)
 
 
+def test_groups_follow_links_and_not_names(spark):
+    names = spark.createDataFrame([(10, 1), (11, None), (12, 2), (20, 5), (21, 3), (30, 5), (31, 7), (40, None), (41, None)],
+                                  "bits bigint, name bigint")
+    links = spark.createDataFrame([(10, 11), (12, 11), (20, 21), (30, 31), (41, 40)], "a bigint, b bigint")
+    got = {r.bits: r.name for r in simhash.smallest_reachable(links, names).select("bits", "name").collect()}
+    assert got == {10: 1, 11: 1, 12: 1, 20: 3, 21: 3, 30: 5, 31: 5, 40: None, 41: None}
+
+
+def test_long_chains_are_one_group(spark):
+    rng = np.random.default_rng(5)
+    chain = np.unique(np.bitwise_xor.accumulate(np.int64(1) << rng.integers(0, 62, 3000)))
+    df = spark.createDataFrame([(int(p), int(p)) for p in chain], "bits bigint, name bigint")
+    got = simhash.smallest_reachable(simhash.near_links(df, 2), df).select("name").distinct().collect()
+    assert [r.name for r in got] == [int(chain[0])]
+
+
+def test_close_points_are_linked_as_by_all_pairs():
+    points = np.unique(np.random.default_rng(6).integers(0, 2**14, 900).astype(np.uint64) * np.uint64(5))
+
+    def groups(links):
+        top = list(range(len(points)))
+        while any(top[a] != top[b] for a, b in links):
+            for a, b in links:
+                top[a] = top[b] = min(top[a], top[b])
+        return top
+
+    for radius in (0, 1, 2):
+        near = np.argwhere(np.bitwise_count(points[:, None] ^ points[None, :]) <= radius)
+        pairs = simhash.linked_pairs(points, radius)
+        assert {tuple(p) for p in pairs.tolist()} <= {tuple(p) for p in near.tolist()}
+        assert groups(pairs) == groups(near)
+
+
 def test_rule_counts_agree_with_brute_force(spark, docs, none, texts):
     labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id bigint, quality int")
     got = by_id(rule_forest.filter_by_rules(docs, labels))
