@@ -68,6 +68,12 @@ def test_links_join_sets_of_different_groups_only():
     assert links == [(3, 2)]
 
 
+def test_a_large_bucket_of_similar_sets_needs_few_links():
+    sets = [np.arange(a % 3, a % 3 + 40) for a in range(60)]
+    links = minhash.links_between_groups(sets, np.arange(60), np.arange(60), percent=85)
+    assert len(links) == 59 and {x for link in links for x in link} == set(range(60))
+
+
 def test_the_job_reads_whole_documents(spark, tmp_path):
     text = " ".join(f"w{i}" for i in range(9000))
     rows = [(1, text), (2, text + " end"), (3, text + " other" * 5000), (4, "short")]
