@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -215,6 +216,20 @@ def test_kneser_ney_probabilities_add_up(spark):
         assert abs(seen + first.rest * unknown - 1) < 1e-9
 
 
+def test_finding_word_pairs_takes_little_memory():
+    one = "the river, runs past 12 old mills\n" * 50
+    texts = T.texts_of(pa.array([one, None, ""] * 1200))
+    before, word, text = perplexity.word_pairs(texts)
+    first = perplexity.word_pairs(T.texts_of(pa.array([one])))
+    assert (before == np.tile(first[0], 1200)).all() and (word == np.tile(first[1], 1200)).all()
+    assert (text == np.repeat(np.arange(0, 3600, 3), len(first[0]))).all()
+    tracemalloc.start()
+    perplexity.word_pairs(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * (before.nbytes + word.nbytes + text.nbytes)
+
+
 def test_perplexity_tells_word_order_and_scripts_apart(spark):
     rng = random.Random(3)
     lines = ["the old river ran past our house", "a quiet night fell on green hills", "河水静静流过老房子"]
