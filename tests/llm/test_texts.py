@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 from panelcast.llm import bpe_transducer, credentials, fingerprints, language_id, mixing, perplexity
 from panelcast.llm import rule_forest, simhash, token_files, toxicity
 from panelcast.llm import textarrays as T
-from panelcast.llm.pieces import SPLIT_PATTERN
+from panelcast.llm.pieces import SPLIT_PATTERN, WordTokens
 from panelcast.llm.subwords import SubwordClassifier
 
 ODD = ["", None, " ", "a", "a b c a b c a", "x  y \n\n z ", "É ß 日本 語 😀", "don't stop 123!?", "\x0b\x1c tab\t",
@@ -73,6 +74,22 @@ def test_token_files_agree_with_the_library_and_keep_order(spark, docs, none, te
     assert token_files.read_token_files(spark, f"{tmp_path}/no-ids").count() == 0
 
 
+def test_recurring_words_are_encoded_once_among_many_rare_ones():
+    asked = Counter()
+
+    def encode_piece(piece):
+        asked[piece] += 1
+        return piece.encode() + b"|"
+
+    words = WordTokens(encode_piece, most_words=300, most_pieces=200)
+    often = ["stonebridge,", "riverside", "x1y2,z3"]
+    for step in range(20):
+        texts = [None, "a  b", *(" ".join([f"{step}", *often, f"rare{step}x{i}"]) for i in range(50))]
+        got = words.encode(pa.array(["cut off", *texts]).slice(1), b"$").to_pylist()
+        assert got == ["".join(p + "|" for p in regex.findall(SPLIT_PATTERN, t or "")).encode() + b"$" for t in texts]
+    assert asked[" stonebridge"] == asked[" riverside"] == 1
+
+
 def test_grammar_gives_random_access():
     ids = np.random.default_rng(1).zipf(1.4, 50_000).clip(max=900).astype(np.uint16)
     grammar = token_files.compress(ids)
